@@ -9,7 +9,9 @@ which on a cluster is shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmart.plans import analysis as AN
 from tripmart.plans import warehouse as WH
 from tripmart.sources.feeds import Feeds
 
@@ -71,3 +73,120 @@ def top_zone_month(spark: SparkSession, root: str, service: str = "Green", year:
                    k: int = 1) -> DataFrame:
     """Best zone-month of one service and year by total revenue."""
     return WH.top_zone_month(WH.monthly_zone_revenue(_fact(spark, root)), service, year, k)
+
+
+def _taxi_feeds(f: Feeds) -> dict[str, DataFrame]:
+    return {"green": f.green_tripdata, "yellow": f.yellow_tripdata}
+
+
+def _all_feeds(f: Feeds) -> dict[str, DataFrame]:
+    return {"green": f.green_tripdata, "yellow": f.yellow_tripdata, "fhv": f.fhv_tripdata}
+
+
+def vendors_in_dropoff_range(spark: SparkSession, root: str, lo: str = "2020-03-01",
+                             hi: str = "2020-03-15") -> DataFrame:
+    """Distinct yellow vendors with a dropoff in a closed date range."""
+    return AN.vendors_in_range(Feeds(spark, root).yellow_tripdata, lo, hi)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the three raw feeds and of the fact."""
+    f = Feeds(spark, root)
+    parts = [AN.row_count(getattr(f, t), t) for t in ("green_tripdata", "yellow_tripdata", "fhv_tripdata")]
+    parts.append(AN.row_count(_fact(spark, root), "fact_trips"))
+    return AN.union_counts(parts)
+
+
+def zero_fare_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow records with a fare of exactly zero."""
+    return AN.zero_fare_count(Feeds(spark, root).yellow_tripdata)
+
+
+def count_by_file_period(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per service and file month or year."""
+    return AN.count_by_file_period(_all_feeds(Feeds(spark, root)))
+
+
+def service_month_trip_count(spark: SparkSession, root: str, service: str = "Green", year: int = 2019,
+                             month: int = 10) -> DataFrame:
+    """Fact trips of one service in one pickup month."""
+    return AN.service_month_count(_fact(spark, root), service, year, month)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per feed and file month picked up before or after that month."""
+    f = Feeds(spark, root)
+    return AN.late_arrival_report({
+        "green": (f.green_tripdata, "lpep_pickup_datetime"),
+        "yellow": (f.yellow_tripdata, "tpep_pickup_datetime"),
+        "fhv": (f.fhv_tripdata, "pickup_datetime"),
+    })
+
+
+def duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact copies per raw feed and source file."""
+    return AN.duplicate_raw_rows(_all_feeds(Feeds(spark, root)))
+
+
+def repeated_trip_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Trip keys with more than one staged row before deduplication."""
+    return AN.repeated_trip_keys(union_trip_services(spark, root))
+
+
+def hourly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Fact trips per pickup zone, service, date and hour."""
+    return AN.hourly_zone_demand(_fact(spark, root))
+
+
+def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips and revenue between boroughs."""
+    return AN.borough_flow_matrix(_fact(spark, root))
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Payment description shares per service and month."""
+    return AN.payment_mix_by_month(_fact(spark, root))
+
+
+def tip_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-card tip rate per pickup zone and month."""
+    return AN.tip_rate_by_zone(_fact(spark, root))
+
+
+def zone_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Top five zones by revenue per service and month."""
+    return AN.zone_revenue_rank(WH.monthly_zone_revenue(_fact(spark, root)))
+
+
+def revenue_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Zone revenue beside the previous calendar month's."""
+    return AN.revenue_month_over_month(WH.monthly_zone_revenue(_fact(spark, root)))
+
+
+def vendor_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor, month and service: trips, revenue and durations."""
+    return AN.vendor_monthly_summary(_fact(spark, root))
+
+
+def fhv_base_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips per dispatching base and month."""
+    return AN.fhv_base_monthly_activity(WH.stage_fhv(Feeds(spark, root).fhv_tripdata))
+
+
+def fhv_staged_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of staged for-hire records."""
+    return WH.stage_fhv(Feeds(spark, root).fhv_tripdata).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def airport_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly airport trips by rate code."""
+    return AN.airport_trip_summary(_fact(spark, root), Feeds(spark, root).taxi_zone_lookup)
+
+
+def dev_sample_month(spark: SparkSession, root: str, start: str = "2019-01-01",
+                     end: str = "2019-02-01") -> DataFrame:
+    """Staged trips of January 2019 only, filtered before typing so the scan prunes."""
+    f = Feeds(spark, root)
+    unioned = WH.union_services(WH.stage_green(f.green_tripdata, (start, end)),
+                                WH.stage_yellow(f.yellow_tripdata, (start, end)))
+    return AN.dev_sample(unioned, start, end)
