@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.plans import analysis as AN
+from tripmart.plans import interval as IV
 from tripmart.plans import warehouse as WH
+from tripmart.sources import tables as TB
 from tripmart.sources.feeds import Feeds
 
 
@@ -190,3 +192,72 @@ def dev_sample_month(spark: SparkSession, root: str, start: str = "2019-01-01",
     unioned = WH.union_services(WH.stage_green(f.green_tripdata, (start, end)),
                                 WH.stage_yellow(f.yellow_tripdata, (start, end)))
     return AN.dev_sample(unioned, start, end)
+
+
+# ---------------------------------------------------------------- interval pipeline
+
+PERIOD_START = "2019-01-01"
+PERIOD_END = "2021-01-01"
+
+
+def _window_rows(f: Feeds, start, end, services=IV.DEFAULT_SERVICES) -> DataFrame:
+    months = IV.months_touching_window(start, end)
+    return IV.read_month_range(_taxi_feeds(f), start, end, services, months)
+
+
+def ingest_month_range(spark: SparkSession, root: str, start: str = "2019-01-01", end: str = "2020-12-31",
+                       services: tuple[str, ...] = IV.DEFAULT_SERVICES) -> DataFrame:
+    """Replace the raw ingestion table with every month touching [start, end] and read it back."""
+    dst = TB.new_work_dir(spark, "ingest_month_range")
+    return IV.ingest_trips(spark, _taxi_feeds(Feeds(spark, root)), f"{dst}/raw_trips", start, end, services)
+
+
+def stage_interval_trips(spark: SparkSession, root: str, start: str = PERIOD_START,
+                         end: str = PERIOD_END) -> DataFrame:
+    """Deduplicated, payment-named trips of one half-open window."""
+    f = Feeds(spark, root)
+    return IV.stage_interval(_window_rows(f, start, end), f.payment_lookup, start, end)
+
+
+def daily_trips_report(spark: SparkSession, root: str, start: str = PERIOD_START,
+                       end: str = PERIOD_END) -> DataFrame:
+    """Daily trips, total and mean fare of one window by service and payment name."""
+    return IV.daily_trips_report(stage_interval_trips(spark, root, start, end), start, end)
+
+
+def interval_run(spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END,
+                 services: tuple[str, ...] = IV.DEFAULT_SERVICES) -> DataFrame:
+    """One stored run over a window; returns the stored daily report."""
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "interval_run")
+    return IV.interval_run(spark, _taxi_feeds(f), f.payment_lookup, dst, start, end, services)
+
+
+def interval_backfill(spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END,
+                      services: tuple[str, ...] = IV.DEFAULT_SERVICES) -> DataFrame:
+    """Calendar-month windows over the period; returns the stored staged trips."""
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "interval_backfill")
+    IV.backfill(spark, _taxi_feeds(f), f.payment_lookup, dst, start, end, services)
+    return IV.stored_staged(spark, dst)
+
+
+def daily_service_share(spark: SparkSession, root: str, start: str = PERIOD_START,
+                        end: str = PERIOD_END) -> DataFrame:
+    """Daily green, yellow and for-hire trips with the for-hire share."""
+    f = Feeds(spark, root)
+    staged = IV.stage_interval(_window_rows(f, start, end), f.payment_lookup, start, end)
+    return AN.daily_service_share(staged, WH.stage_fhv(f.fhv_tripdata), start, end)
+
+
+def staging_null_counts(spark: SparkSession, root: str, start: str = PERIOD_START,
+                        end: str = PERIOD_END) -> DataFrame:
+    """NULL counts of required columns of the staged feeds and the interval staging."""
+    f = Feeds(spark, root)
+    parts = [
+        AN.null_counts(WH.stage_green(f.green_tripdata), "stage_green_trips", ["vendor_id", "pickup_datetime"]),
+        AN.null_counts(WH.stage_yellow(f.yellow_tripdata), "stage_yellow_trips", ["vendor_id", "pickup_datetime"]),
+        AN.null_counts(IV.stage_interval(_window_rows(f, start, end), f.payment_lookup, start, end),
+                       "stage_interval_trips", ["pickup_datetime"]),
+    ]
+    return AN.union_counts(parts)

@@ -298,3 +298,13 @@ def dev_sample(unioned: DataFrame, start="2019-01-01", end="2019-02-01") -> Data
 
 def union_counts(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def null_counts(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """NULL count and row count of each listed column, from one pass over ``df``."""
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)]
+    wide = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(f"__n{i}").alias("null_rows"), F.col("__rows").alias("rows"))
+            for i, c in enumerate(cols)]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
