@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.plans import analysis as AN
+from tripmart.plans import build as BU
 from tripmart.plans import interval as IV
+from tripmart.plans import validation as VA
 from tripmart.plans import warehouse as WH
 from tripmart.sources import tables as TB
 from tripmart.sources.feeds import Feeds
@@ -261,3 +263,63 @@ def staging_null_counts(spark: SparkSession, root: str, start: str = PERIOD_STAR
                        "stage_interval_trips", ["pickup_datetime"]),
     ]
     return AN.union_counts(parts)
+
+
+# ---------------------------------------------------------------- validation and quality
+
+
+def raw_trip_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine raw green and yellow records with the rules they break; valid rows go on.
+
+    Both sides are stored: valid rows as the staged input, the rest with
+    their reasons in a quarantine table, which is returned.
+    """
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "raw_trip_validation")
+    bad_parts = []
+    for service, raw in _taxi_feeds(f).items():
+        valid, bad = VA.split_valid_and_quarantine(raw, service, f.taxi_zone_lookup)
+        TB.replace_table(spark, valid, f"{dst}/valid_{service}")
+        bad_parts.append(bad)
+    TB.replace_table(spark, AN.union_counts(bad_parts), f"{dst}/quarantine")
+    return TB.read_table(spark, f"{dst}/quarantine")
+
+
+def negative_value_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Negative money and non-positive distance or passengers in the fact."""
+    return VA.negative_value_checks(_fact(spark, root))
+
+
+def unaccepted_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Staged code values outside their documented lists."""
+    return VA.unaccepted_codes(union_trip_services(spark, root))
+
+
+def orphan_zone_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Fact trips whose zone ids have no zone row."""
+    return VA.orphan_zone_trips(_fact(spark, root), WH.dim_zones(Feeds(spark, root).taxi_zone_lookup))
+
+
+def source_freshness(spark: SparkSession, root: str, as_of: str = "2021-01-02 00:00:00") -> DataFrame:
+    """Age of each taxi feed's latest pickup against 24 h and 48 h thresholds."""
+    f = Feeds(spark, root)
+    return VA.source_freshness({
+        "green": (f.green_tripdata, "lpep_pickup_datetime"),
+        "yellow": (f.yellow_tripdata, "tpep_pickup_datetime"),
+    }, as_of)
+
+
+def warehouse_full_build(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the stored warehouse; returns the stored fact."""
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "warehouse_full_build")
+    return BU.build_warehouse(spark, dst, f.green_tripdata, f.yellow_tripdata, f.payment_type_lookup,
+                              f.taxi_zone_lookup)
+
+
+def quality_suite_report(spark: SparkSession, root: str) -> DataFrame:
+    """Declared checks over a stored warehouse build, one row per check."""
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "quality_suite_report")
+    BU.build_warehouse(spark, dst, f.green_tripdata, f.yellow_tripdata, f.payment_type_lookup, f.taxi_zone_lookup)
+    return TB.read_table(spark, f"{dst}/checks")

@@ -298,46 +298,57 @@ def _in_partitions(df: DataFrame, partition_cols: Sequence[str], touched: list[d
 
 
 def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 partition_cols: Sequence[str]) -> None:
+                 partition_cols: Sequence[str], partitions_follow_key: bool = False) -> None:
     """Upsert ``batch`` on ``keys``: stored rows with a batch key are replaced, new keys inserted.
 
     A batch with a repeated key is rejected before anything is written.
     Only partitions holding batch rows, or stored rows whose key is in the
-    batch, are rewritten.
+    batch, are rewritten; with ``partitions_follow_key`` (the key fixes the
+    partition) the stored table is not searched for old copies elsewhere.
+    Columns new to the table are added; older rows read NULL there.
     """
+    batch = batch.checkpoint(eager=True)
     dup = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError(f"batch repeats a key of {list(keys)}; merge refused")
-    _replace_keys(spark, path, batch, keys, partition_cols)
+    _replace_keys(spark, path, batch, keys, partition_cols, partitions_follow_key)
 
 
 def delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                  partition_cols: Sequence[str]) -> None:
+                  partition_cols: Sequence[str], partitions_follow_key: bool = False) -> None:
     """Delete stored rows whose key occurs in ``batch``, then insert the batch.
 
     Keys may repeat in both. Key text compares exactly and a NULL key part
     matches nothing.
     """
-    _replace_keys(spark, path, batch, keys, partition_cols)
+    batch = batch.checkpoint(eager=True)
+    _replace_keys(spark, path, batch, keys, partition_cols, partitions_follow_key)
+
+
+def _align(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """Batch columns cast to the stored types; stored columns it lacks as NULL; new ones kept."""
+    stored = {f.name: f.dataType for f in target.schema.fields}
+    cols = [(F.col(c).cast(stored[c]) if c in batch.columns else F.lit(None).cast(stored[c])).alias(c)
+            for c in target.columns]
+    cols += [F.col(c) for c in batch.columns if c not in stored]
+    return batch.select(*cols)
 
 
 def _replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                  partition_cols: Sequence[str]) -> None:
-    # The batch is read several times (partitions, survivors, insert): cut its
-    # lineage once into the shared checkpoint folder.
-    batch = batch.checkpoint(eager=True)
+                  partition_cols: Sequence[str], partitions_follow_key: bool) -> None:
     if not table_exists(spark, path):
         append_rows(batch, path, partition_cols)
         return
-    target = read_table(spark, path)
+    target = read_table(spark, path, merge_schema=True)
     batch_keys = batch.select(*keys).where(_all_not_null(keys)).distinct()
-    hit = target.join(batch_keys, list(keys), "left_semi")
-    touched = {tuple(sorted(d.items(), key=lambda kv: kv[0])): d
-               for d in touched_partitions(batch, partition_cols) + touched_partitions(hit, partition_cols)}
-    touched_list = list(touched.values())
+    touched_list = touched_partitions(batch, partition_cols)
+    if not partitions_follow_key:
+        hit = target.join(batch_keys, list(keys), "left_semi")
+        seen = {_partition_dir(d) for d in touched_list}
+        touched_list += [d for d in touched_partitions(hit, partition_cols) if _partition_dir(d) not in seen]
     keep = target.where(_in_partitions(target, partition_cols, touched_list))
     keep = keep.join(batch_keys, list(keys), "left_anti")
-    new_content = keep.unionByName(batch.select(*target.columns))
+    new_content = keep.unionByName(_align(batch, target), allowMissingColumns=True)
     rewrite_partitions(spark, path, new_content, partition_cols, touched_list)
 
 
