@@ -16,6 +16,8 @@ from tripmart.plans import build as BU
 from tripmart.plans import interval as IV
 from tripmart.plans import validation as VA
 from tripmart.plans import warehouse as WH
+from tripmart.operators import quality as Q
+from tripmart.sources import files as FI
 from tripmart.sources import tables as TB
 from tripmart.sources.feeds import Feeds
 
@@ -323,3 +325,55 @@ def quality_suite_report(spark: SparkSession, root: str) -> DataFrame:
     dst = TB.new_work_dir(spark, "quality_suite_report")
     BU.build_warehouse(spark, dst, f.green_tripdata, f.yellow_tripdata, f.payment_type_lookup, f.taxi_zone_lookup)
     return TB.read_table(spark, f"{dst}/checks")
+
+
+# ---------------------------------------------------------------- loading and layout
+
+
+def lake_export_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Land every raw file of the three feeds as its own data set; count rows per landed set."""
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "lake_export_by_file")
+    for raw in _all_feeds(f).values():
+        FI.export_by_source(raw, f"{dst}/lake")
+    landed = spark.read.parquet(f"{dst}/lake")
+    return landed.groupBy(F.col("filename").alias("source_file")).agg(F.count(F.lit(1)).alias("rows_in_file"))
+
+
+def bulk_load_with_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Load each feed into one table, replacing it, and store an audit of rows and columns."""
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "bulk_load_with_audit")
+    paths = {}
+    for name in ("green_tripdata", "yellow_tripdata", "fhv_tripdata"):
+        paths[name] = f"{dst}/{name}"
+        FI.load_replace(spark, getattr(f, name), paths[name])
+    TB.replace_table(spark, FI.load_audit(spark, paths), f"{dst}/load_audit")
+    return spark.read.parquet(f"{dst}/load_audit")
+
+
+def partitioned_trip_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow feed exposed as an external table, copied partitioned by dropoff date, clustered by vendor."""
+    dst = TB.new_work_dir(spark, "partitioned_trip_copy")
+    raw = FI.external_table(spark, "yellow_tripdata_external", f"{root.rstrip('/')}/yellow_tripdata.parquet")
+    FI.write_partitioned(spark, raw, f"{dst}/yellow_by_dropoff_date", "dropoff_date", "VendorID",
+                         "tpep_dropoff_datetime")
+    return spark.read.parquet(f"{dst}/yellow_by_dropoff_date")
+
+
+def seed_lookup_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the three lookup tables from their seeds, check them, list (seed, id)."""
+    f = Feeds(spark, root)
+    dst = TB.new_work_dir(spark, "seed_lookup_load")
+    ids = {"taxi_zone_lookup": "locationid", "payment_type_lookup": "payment_type",
+           "payment_lookup": "payment_type_id"}
+    parts, checks = [], []
+    for seed, key in ids.items():
+        loaded = FI.load_seed(spark, getattr(f, seed), f"{dst}/{seed}")
+        checks += [Q.summarize(seed, "unique", key, Q.check_unique(loaded, key)),
+                   Q.summarize(seed, "not_null", key, Q.check_not_null(loaded, key))]
+        parts.append(loaded.select(F.lit(seed).alias("seed_name"), F.col(key).cast("bigint").alias("id")))
+    checks.append(Q.summarize("payment_lookup", "not_null", "payment_type_name",
+                              Q.check_not_null(spark.read.parquet(f"{dst}/payment_lookup"), "payment_type_name")))
+    TB.replace_table(spark, AN.union_counts(checks), f"{dst}/checks")
+    return AN.union_counts(parts)
