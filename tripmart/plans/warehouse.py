@@ -65,8 +65,11 @@ def stage_green(raw: DataFrame, window: tuple | None = None) -> DataFrame:
     )
 
 
-def stage_fhv(raw: DataFrame) -> DataFrame:
-    """Stage for-hire trips: drop records without a dispatching base, type the rest."""
+def stage_fhv(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Stage for-hire trips: drop records without a dispatching base, type the rest.
+
+    ``keep`` names extra raw columns to carry along unchanged.
+    """
     df = R.drop_null_keys(raw, "dispatching_base_num")
     return df.select(
         F.col("dispatching_base_num"),
@@ -76,6 +79,7 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
         C.strict_cast("DOlocationID", "int").alias("dropoff_location_id"),
         C.strict_cast("SR_Flag", "int").alias("sr_flag"),
         F.col("Affiliated_base_number").alias("affiliated_base_number"),
+        *[F.col(c) for c in keep],
     )
 
 
