@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.plans import analysis as AN
+from tripmart.plans import approximate as AP
+from tripmart.plans import graph as GR
+from tripmart.plans import models as ML
 from tripmart.plans import build as BU
 from tripmart.plans import interval as IV
 from tripmart.plans import validation as VA
@@ -377,3 +380,44 @@ def seed_lookup_load(spark: SparkSession, root: str) -> DataFrame:
                               Q.check_not_null(spark.read.parquet(f"{dst}/payment_lookup"), "payment_type_name")))
     TB.replace_table(spark, AN.union_counts(checks), f"{dst}/checks")
     return AN.union_counts(parts)
+
+
+# ---------------------------------------------------------------- sketches, graph and models
+
+
+def _route_feeds(f: Feeds, with_fhv: bool) -> dict:
+    feeds = {"green": (f.green_tripdata, "PULocationID", "DOLocationID"),
+             "yellow": (f.yellow_tripdata, "PULocationID", "DOLocationID")}
+    if with_fhv:
+        feeds["fhv"] = (f.fhv_tripdata, "PUlocationID", "DOlocationID")
+    return feeds
+
+
+def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate fare and duration quantiles per service and month."""
+    return AP.approx_fare_quantiles(_fact(spark, root))
+
+
+def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct zone pairs per service and file month."""
+    return AP.approx_distinct_routes(_route_feeds(Feeds(spark, root), with_fhv=True))
+
+
+def heavy_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty busiest pickup-dropoff zone pairs of the taxi feeds."""
+    return AP.heavy_routes(_route_feeds(Feeds(spark, root), with_fhv=False))
+
+
+def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of zones in the trip network."""
+    return GR.zone_flow_rank(_fact(spark, root))
+
+
+def fare_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fare predictions for trips from July 2020 on."""
+    return ML.fare_model(_fact(spark, root))
+
+
+def tip_model(spark: SparkSession, root: str) -> DataFrame:
+    """Tip-at-least-15-% scores for credit-card trips from July 2020 on."""
+    return ML.tip_model(_fact(spark, root))
