@@ -216,20 +216,32 @@ def recover(spark: SparkSession, path: str) -> None:
 
 
 def _finish_swap(fs: _FS, path: str, state: dict) -> None:
+    """Roll a marked swap forward; safe to repeat after a stop at any point."""
+    if not fs.exists(f"{path}/{PENDING}"):
+        return
     staging, trash = state["staging"], state["trash"]
+    staged = set(state["staged"])
     for part in state["partitions"]:
-        target = f"{path}/{part}"
-        staged = f"{staging}/{part}"
-        if fs.exists(staged):
-            if fs.exists(target):
-                fs.rename(target, f"{trash}/{part}")
-            fs.rename(staged, target)
-        elif state.get("stage_complete") and fs.exists(target) and not fs.exists(f"{trash}/{part}"):
+        target, new, old = f"{path}/{part}", f"{staging}/{part}", f"{trash}/{part}"
+        if part in staged:
+            if fs.exists(new):
+                if fs.exists(target):
+                    fs.rename(target, old)
+                fs.rename(new, target)
+        elif fs.exists(target) and not fs.exists(old):
             # The partition has no rows any more: drop it.
-            fs.rename(target, f"{trash}/{part}")
+            fs.rename(target, old)
+    fs.delete(f"{path}/{PENDING}")
     fs.delete(staging)
     fs.delete(trash)
-    fs.delete(f"{path}/{PENDING}")
+
+
+def _list_partitions(fs: _FS, root: str, depth: int) -> list[str]:
+    found = [""]
+    for _ in range(depth):
+        found = [f"{p}/{d}" if p else d for p in found for d in fs.list_dirs(f"{root}/{p}" if p else root)
+                 if "=" in d]
+    return found
 
 
 class PendingSwap:
@@ -259,7 +271,7 @@ def stage_partitions(spark: SparkSession, path: str, new_content: DataFrame, par
         "staging": staging,
         "trash": trash,
         "partitions": sorted({_partition_dir(t) for t in touched}),
-        "stage_complete": True,
+        "staged": _list_partitions(fs, staging, len(partition_cols)),
     }
     fs.mkdirs(path)
     fs.write_text(f"{path}/{PENDING}", json.dumps(state))
