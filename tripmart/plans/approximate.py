@@ -43,12 +43,14 @@ def approx_distinct_routes(feeds: dict[str, tuple[DataFrame, str, str]], rsd: fl
     """Exact rows and estimated distinct (pickup, dropoff) pairs per service and file month.
 
     ``feeds`` maps a service to (raw rows, pickup id column, dropoff id
-    column). A NULL id is a value of its own: the pair is hashed as a struct,
-    which is never NULL itself.
+    column). A NULL id is a value of its own. Spark's row hash skips NULL
+    fields, which would make (NULL, 5) and (5, NULL) collide, so each id is
+    hashed together with an explicit is-NULL flag.
     """
     parts = []
     for service, (raw, pu, do) in feeds.items():
-        route = F.struct(F.col(pu).cast("bigint").alias("pu"), F.col(do).cast("bigint").alias("do"))
+        p, d = F.col(pu).cast("bigint"), F.col(do).cast("bigint")
+        route = F.struct(p.isNull().alias("pu_null"), p.alias("pu"), d.isNull().alias("do_null"), d.alias("do"))
         agg = raw.groupBy(C.file_period("filename", "month").alias("month")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.approx_count_distinct(route, rsd).alias("routes"),
