@@ -209,7 +209,7 @@ PERIOD_END = "2021-01-01"
 
 def _window_rows(f: Feeds, start, end, services=IV.DEFAULT_SERVICES) -> DataFrame:
     months = IV.months_touching_window(start, end)
-    return IV.read_month_range(_taxi_feeds(f), start, end, services, months)
+    return IV.read_month_range(_taxi_feeds(f), start, end, services, months, pickup_window=(start, end))
 
 
 def ingest_month_range(spark: SparkSession, root: str, start: str = "2019-01-01", end: str = "2020-12-31",

@@ -117,19 +117,30 @@ def month_files(raw: DataFrame, service: str, months: Sequence[str]) -> DataFram
 
 
 def read_month_range(feeds: dict[str, DataFrame], start, end, services: Sequence[str] = DEFAULT_SERVICES,
-                     months: Sequence[str] | None = None) -> DataFrame:
+                     months: Sequence[str] | None = None, pickup_window: tuple | None = None) -> DataFrame:
     """Normalized rows of every service's files for each month touching ``[start, end]``.
 
-    Rows are kept whatever their pickup time. ``months`` overrides the month
-    list. Presence of each month is checked by ``check_months_present``
-    once the rows are stored.
+    Rows are kept whatever their pickup time, unless ``pickup_window`` (a
+    half-open pair of whole-second bounds) is given: then only rows picked
+    up inside it are read, and the bound reaches the scan. Dropping the
+    fraction of a second never moves a time across a whole-second bound, so
+    this equals filtering after normalization. ``months`` overrides the
+    month list. Presence of each month is checked by
+    ``check_months_present`` once the rows are stored.
     """
     months = list(months) if months is not None else months_between(start, end)
+    if pickup_window is not None:
+        lo, hi = (_to_datetime(b) for b in pickup_window)
+        if lo.microsecond or hi.microsecond:
+            raise ValueError("pickup window bounds must be whole seconds")
     parts = []
     for svc in services:
         if svc not in feeds or svc not in S.INGEST_SOURCE_COLUMNS:
             raise ValueError(f"unknown service {svc!r}")
-        parts.append(normalize_trips(month_files(feeds[svc], svc, months), svc))
+        raw = month_files(feeds[svc], svc, months)
+        if pickup_window is not None:
+            raw = R.in_window(raw, S.INGEST_SOURCE_COLUMNS[svc]["pickup_datetime"], lo, hi)
+        parts.append(normalize_trips(raw, svc))
     return R.concat_batches(parts)
 
 
