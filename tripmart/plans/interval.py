@@ -237,7 +237,8 @@ def _days(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
 
 
 def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, start, end,
-                   partition_col: str, granularity: str = "timestamp", stop_before_swap: bool = False):
+                   partition_col: str, granularity: str = "timestamp", stop_before_swap: bool = False,
+                   small_partitions: bool = False):
     """Delete the half-open window ``[start, end)`` of a day-partitioned table and insert ``batch``.
 
     Only the days the window covers are rewritten; stored rows outside the
@@ -265,9 +266,12 @@ def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, s
         new_content = keep.unionByName(batch.select(*keep.columns))
     else:
         new_content = batch
-    # Few files per day: range-partition on the day and the row's own time,
-    # so a busy day is still split across several tasks.
-    new_content = new_content.repartitionByRange(partition_col, col)
+    if small_partitions:
+        new_content = new_content.repartition(partition_col)
+    else:
+        # Few files per day: range-partition on the day and the row's own
+        # time, so a busy day is still split across several tasks.
+        new_content = new_content.repartitionByRange(partition_col, col)
     pending = TB.stage_partitions(spark, path, new_content, [partition_col], touched)
     if stop_before_swap:
         return pending
@@ -307,7 +311,8 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed:
     window_rows = R.in_window(stored_staged, "pickup_datetime", s, e)
     report = daily_trips_report(window_rows)
     pending = replace_window(spark, f"{dst}/trips_report", report, "trip_date", s.date(), e.date(),
-                             "trip_date", granularity="date", stop_before_swap=stop_before_report_swap)
+                             "trip_date", granularity="date", stop_before_swap=stop_before_report_swap,
+                             small_partitions=True)
     if pending is not None:
         return None
     checks = R.concat_batches([
