@@ -109,3 +109,18 @@ def test_backfill_equals_one_run_and_reruns_change_nothing(spark, data_root):
                 windows=[(dt.datetime(2019, 2, 1), dt.datetime(2019, 3, 1))])
     assert rows_of_spark(IV.stored_report(spark, dst)) == report
     assert report == rows_of_spark(IV.daily_trips_report(once))
+
+
+def test_read_month_files_from_landed_layout(spark, scratch):
+    schema = RW.YELLOW_SCHEMA
+    for m in ("2019-12", "2020-01", "2020-02"):
+        rows = [RW.yellow(f"{m}-05 10:00:00", f"{m}-05 10:10:00", filename="ignored")]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/tmp_{m}")
+        import glob
+        import shutil
+        part = glob.glob(f"{scratch}/tmp_{m}/part-*.parquet")[0]
+        shutil.move(part, f"{scratch}/yellow_tripdata_{m}.parquet")
+    df = IV.read_month_files(spark, scratch, "2019-12-15", "2020-02-01", services=["yellow"])
+    assert sorted(r.month for r in df.collect()) == ["2019-12", "2020-01", "2020-02"]
+    with pytest.raises(FileNotFoundError, match="2020-03"):
+        IV.read_month_files(spark, scratch, "2020-01-01", "2020-03-01", services=["yellow"])

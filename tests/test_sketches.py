@@ -88,3 +88,17 @@ def test_pagerank_matches_dense_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for k in want:
         assert abs(got[k] - want[k]) < 1e-9
+
+
+def test_duration_profile_ranks_within_one_percent(spark):
+    # Made-up trips: two zone pairs at one hour, durations 1..200 and 5, 5, 50.
+    rows = [(1, 2, f"2019-01-01 10:{i % 60:02d}:00", i) for i in range(1, 201)]
+    rows += [(3, 4, "2019-01-01 10:00:00", m) for m in (5, 5, 50)]
+    fact = spark.createDataFrame(rows, "pickup_location_id int, dropoff_location_id int, t string, "
+                                       "trip_duration_minutes bigint").withColumn(
+        "pickup_datetime", F.col("t").cast("timestamp_ntz"))
+    got = {(r.pickup_location_id, r.dropoff_location_id): r for r in AP.zone_pair_duration_profile(fact).collect()}
+    a = got[(1, 2)]
+    assert a.trips == 200 and abs(a.minutes_p50 - 100) <= 2 and abs(a.minutes_p90 - 180) <= 2
+    b = got[(3, 4)]
+    assert (b.trips, b.minutes_p50, b.minutes_p90) == (3, 5.0, 50.0)

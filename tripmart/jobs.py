@@ -20,6 +20,7 @@ from tripmart.plans import interval as IV
 from tripmart.plans import validation as VA
 from tripmart.plans import warehouse as WH
 from tripmart.operators import quality as Q
+from tripmart.operators import relational as R
 from tripmart.sources import files as FI
 from tripmart.sources import tables as TB
 from tripmart.sources.feeds import Feeds
@@ -103,7 +104,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     parts = [AN.row_count(getattr(f, t), t) for t in ("green_tripdata", "yellow_tripdata", "fhv_tripdata")]
     parts.append(AN.row_count(_fact(spark, root), "fact_trips"))
-    return AN.union_counts(parts)
+    return R.concat_batches(parts)
 
 
 def zero_fare_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +268,7 @@ def staging_null_counts(spark: SparkSession, root: str, start: str = PERIOD_STAR
         AN.null_counts(IV.stage_interval(_window_rows(f, start, end), f.payment_lookup, start, end),
                        "stage_interval_trips", ["pickup_datetime"]),
     ]
-    return AN.union_counts(parts)
+    return R.concat_batches(parts)
 
 
 # ---------------------------------------------------------------- validation and quality
@@ -286,7 +287,7 @@ def raw_trip_validation(spark: SparkSession, root: str) -> DataFrame:
         valid, bad = VA.split_valid_and_quarantine(raw, service, f.taxi_zone_lookup)
         TB.replace_table(spark, valid, f"{dst}/valid_{service}")
         bad_parts.append(bad)
-    TB.replace_table(spark, AN.union_counts(bad_parts), f"{dst}/quarantine")
+    TB.replace_table(spark, R.concat_batches(bad_parts), f"{dst}/quarantine")
     return TB.read_table(spark, f"{dst}/quarantine")
 
 
@@ -378,8 +379,8 @@ def seed_lookup_load(spark: SparkSession, root: str) -> DataFrame:
         parts.append(loaded.select(F.lit(seed).alias("seed_name"), F.col(key).cast("bigint").alias("id")))
     checks.append(Q.summarize("payment_lookup", "not_null", "payment_type_name",
                               Q.check_not_null(spark.read.parquet(f"{dst}/payment_lookup"), "payment_type_name")))
-    TB.replace_table(spark, AN.union_counts(checks), f"{dst}/checks")
-    return AN.union_counts(parts)
+    TB.replace_table(spark, R.concat_batches(checks), f"{dst}/checks")
+    return R.concat_batches(parts)
 
 
 # ---------------------------------------------------------------- sketches, graph and models
@@ -421,3 +422,14 @@ def fare_model(spark: SparkSession, root: str) -> DataFrame:
 def tip_model(spark: SparkSession, root: str) -> DataFrame:
     """Tip-at-least-15-% scores for credit-card trips from July 2020 on."""
     return ML.tip_model(_fact(spark, root))
+
+
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Raw green and yellow records breaking each rule, per file month."""
+    f = Feeds(spark, root)
+    return VA.quarantine_trend(_taxi_feeds(f), f.taxi_zone_lookup)
+
+
+def zone_pair_duration_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th-percentile trip minutes per zone pair and pickup hour."""
+    return AP.zone_pair_duration_profile(_fact(spark, root))

@@ -8,7 +8,6 @@ single aggregation pass, and keyed checks add one grouped pass each.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -74,7 +73,7 @@ def check_freshness(df: DataFrame, col: str, as_of, warn_hours: int = 24, error_
     ``as_of`` is an argument, so a result can be repeated. An empty table
     or all-NULL times give a NULL latest value and 'error'.
     """
-    as_of_lit = R._as_literal(as_of)
+    as_of_lit = R.as_literal(as_of)
     latest = df.agg(F.max(col).alias("latest_pickup"))
     age = F.timestamp_diff("HOUR", F.col("latest_pickup"), as_of_lit)
     status = (F.when(F.col("age_hours").isNull(), "error")
@@ -205,6 +204,3 @@ def run_suite(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFram
             raise ValueError(f"unknown check kind {c.kind!r}")
     return R.concat_batches(parts).select(*RESULT_COLUMNS)
 
-
-def as_of_default() -> _dt.datetime:
-    return _dt.datetime(2021, 1, 2)

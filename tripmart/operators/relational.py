@@ -35,7 +35,7 @@ def drop_null_keys(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _as_literal(value, data_type: str = "timestamp_ntz") -> Column:
+def as_literal(value, data_type: str = "timestamp_ntz") -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.datetime):
@@ -48,12 +48,12 @@ def _as_literal(value, data_type: str = "timestamp_ntz") -> Column:
 def in_window(df: DataFrame, col: str, start, end, data_type: str = "timestamp_ntz") -> DataFrame:
     """Half-open window ``start <= col < end``; NULL is outside."""
     c = F.col(col)
-    return df.where((c >= _as_literal(start, data_type)) & (c < _as_literal(end, data_type)))
+    return df.where((c >= as_literal(start, data_type)) & (c < as_literal(end, data_type)))
 
 
 def in_closed_range(df: DataFrame, col: str, lo, hi, data_type: str = "timestamp_ntz") -> DataFrame:
     """``lo <= col <= hi``; date bounds mean midnight, so the last day counts only at 00:00."""
-    return df.where(F.col(col).between(_as_literal(lo, data_type), _as_literal(hi, data_type)))
+    return df.where(F.col(col).between(as_literal(lo, data_type), as_literal(hi, data_type)))
 
 
 def where_equal(df: DataFrame, **values) -> DataFrame:

@@ -8,7 +8,6 @@ an already aggregated, small result.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -296,9 +295,6 @@ def dev_sample(unioned: DataFrame, start="2019-01-01", end="2019-02-01") -> Data
     return R.in_window(unioned, "pickup_datetime", start, end).select(*cols)
 
 
-def union_counts(parts: list[DataFrame]) -> DataFrame:
-    return functools.reduce(lambda a, b: a.unionByName(b), parts)
-
 
 def null_counts(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     """NULL count and row count of each listed column, from one pass over ``df``."""

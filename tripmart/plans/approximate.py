@@ -74,3 +74,15 @@ def heavy_routes(feeds: dict[str, tuple[DataFrame, str, str]], k: int = 50) -> D
         F.count(F.lit(1)).alias("trips"))
     return counts.orderBy(F.col("trips").desc(), F.col("pickup_location_id").asc_nulls_last(),
                           F.col("dropoff_location_id").asc_nulls_last()).limit(k)
+
+
+def zone_pair_duration_profile(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Trips and approximate median and 90th-percentile minutes per pickup-dropoff zone pair and hour."""
+    df = fact.select("pickup_location_id", "dropoff_location_id", F.hour("pickup_datetime").alias("pickup_hour"),
+                     F.col("trip_duration_minutes").cast("double").alias("minutes"))
+    agg = df.groupBy("pickup_location_id", "dropoff_location_id", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("minutes", [0.5, 0.9], accuracy).alias("__q"),
+    )
+    return agg.select("pickup_location_id", "dropoff_location_id", "pickup_hour", "trips",
+                      F.col("__q")[0].alias("minutes_p50"), F.col("__q")[1].alias("minutes_p90"))

@@ -150,7 +150,7 @@ def check_months_present(spark: SparkSession, raw_path: str, services: Sequence[
 
     Reads only the partition folders, never the data.
     """
-    fs = TB._FS(spark, raw_path)
+    fs = TB.Storage(spark, raw_path)
     missing = []
     for svc in services:
         have = {d.split("=", 1)[1] for d in fs.list_dirs(f"{raw_path}/taxi_type={svc}") if "=" in d}
@@ -250,9 +250,9 @@ def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, s
     s, e = _to_datetime(start), _to_datetime(end)
     if granularity == "date" and (s.time() != dt.time(0) or e.time() != dt.time(0)):
         raise ValueError(f"date-granular window bounds must be midnights, got {s} and {e}")
-    lo, hi = R._as_literal(s), R._as_literal(e)
+    lo, hi = R.as_literal(s), R.as_literal(e)
     if granularity == "date":
-        lo, hi = R._as_literal(s.date(), "date"), R._as_literal(e.date(), "date")
+        lo, hi = R.as_literal(s.date(), "date"), R.as_literal(e.date(), "date")
     # A batch row outside the window fails the write itself, before any
     # swap, without a separate pass over the batch.
     outside = F.col(col).isNull() | (F.col(col) < lo) | (F.col(col) >= hi)
@@ -341,11 +341,11 @@ def _run_log(dst: str, s: dt.datetime, e: dt.datetime) -> str:
 
 
 def _mark_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime) -> None:
-    TB._FS(spark, dst).write_text(_run_log(dst, s, e), json.dumps({"start": s.isoformat(), "end": e.isoformat()}))
+    TB.Storage(spark, dst).write_text(_run_log(dst, s, e), json.dumps({"start": s.isoformat(), "end": e.isoformat()}))
 
 
 def window_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime) -> bool:
-    return TB._FS(spark, dst).exists(_run_log(dst, s, e))
+    return TB.Storage(spark, dst).exists(_run_log(dst, s, e))
 
 
 def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -377,3 +377,36 @@ def backfill(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed: Dat
         if resume and window_done(spark, dst, s, e):
             continue
         interval_run(spark, feeds, payment_seed, dst, s, e, services, late_months)
+
+
+def read_month_files(spark: SparkSession, root: str, start, end, services: Sequence[str] = DEFAULT_SERVICES,
+                     late_months: int = 0) -> DataFrame:
+    """Normalized rows of ``{root}/{service}_tripdata_{YYYY-MM}.parquet`` for every month touching ``[start, end]``.
+
+    This is the layout monthly files land in. Missing requested files fail
+    before anything is read (a listing only); ``late_months`` following
+    files are added when they exist. The file name comes from each row's
+    ``_metadata``, so every file is read by executors in one scan per service.
+    """
+    months = months_between(start, end)
+    extra = following_months(months[-1], late_months) if months else []
+    fs = TB.Storage(spark, root)
+    parts, missing = [], []
+    for svc in services:
+        if svc not in S.INGEST_SOURCE_COLUMNS:
+            raise ValueError(f"unknown service {svc!r}")
+        paths = []
+        for m in months + extra:
+            path = f"{root.rstrip('/')}/{svc}_tripdata_{m}.parquet"
+            if fs.exists(path):
+                paths.append(path)
+            elif m in months:
+                missing.append(path)
+        if paths:
+            raw = spark.read.parquet(*paths).withColumn("filename", F.col("_metadata.file_name"))
+            parts.append(normalize_trips(raw, svc))
+    if missing:
+        raise FileNotFoundError(f"no monthly file at: {', '.join(missing)}")
+    if not parts:
+        raise FileNotFoundError("no monthly files in the range")
+    return R.concat_batches(parts)

@@ -118,3 +118,17 @@ def source_freshness(feeds: dict[str, tuple[DataFrame, str]], as_of="2021-01-02
 def contract_findings(spark: SparkSession, df: DataFrame, contract=S.FACT_CONTRACT) -> DataFrame:
     """The schema differences of ``df`` against a declared layout, as a small table."""
     return spark.createDataFrame(Q.check_contract(df, contract), Q.CONTRACT_FINDINGS)
+
+
+def quarantine_trend(feeds: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """Raw records breaking each rule, per service and file month, to watch feed quality over time.
+
+    A record breaking several rules counts once under each.
+    """
+    parts = []
+    for service, raw in feeds.items():
+        flagged = raw_with_reasons(raw, service, zones)
+        parts.append(flagged.select(F.lit(service).alias("service"),
+                                    C.file_period("filename", "month").alias("file_month"),
+                                    F.explode("reasons").alias("rule")))
+    return R.concat_batches(parts).groupBy("service", "file_month", "rule").agg(F.count(F.lit(1)).alias("rows"))

@@ -37,7 +37,7 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # ---------------------------------------------------------------- file system
 
 
-class _FS:
+class Storage:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -124,7 +124,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: S
     ``validate`` sees the written copy before the swap; if it raises, the
     copy is removed and the stored table stays as it was.
     """
-    fs = _FS(spark, path)
+    fs = Storage(spark, path)
     recover(spark, path)
     staging = f"{path}.__staging-{uuid.uuid4().hex}"
     writer = df.write.mode("overwrite")
@@ -163,7 +163,7 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _FS(spark, path).exists(path)
+    return Storage(spark, path).exists(path)
 
 
 def append_new_columns(spark: SparkSession, path: str, batch: DataFrame,
@@ -207,7 +207,7 @@ def _literal_spec(row, cols: Sequence[str]) -> dict[str, str | None]:
 
 def recover(spark: SparkSession, path: str) -> None:
     """Finish a partition swap that a stopped run left half done."""
-    fs = _FS(spark, path)
+    fs = Storage(spark, path)
     marker = f"{path}/{PENDING}"
     if not fs.exists(marker):
         return
@@ -215,7 +215,7 @@ def recover(spark: SparkSession, path: str) -> None:
     _finish_swap(fs, path, state)
 
 
-def _finish_swap(fs: _FS, path: str, state: dict) -> None:
+def _finish_swap(fs: Storage, path: str, state: dict) -> None:
     """Roll a marked swap forward; safe to repeat after a stop at any point."""
     if not fs.exists(f"{path}/{PENDING}"):
         return
@@ -236,7 +236,7 @@ def _finish_swap(fs: _FS, path: str, state: dict) -> None:
     fs.delete(trash)
 
 
-def _list_partitions(fs: _FS, root: str, depth: int) -> list[str]:
+def _list_partitions(fs: Storage, root: str, depth: int) -> list[str]:
     found = [""]
     for _ in range(depth):
         found = [f"{p}/{d}" if p else d for p in found for d in fs.list_dirs(f"{root}/{p}" if p else root)
@@ -251,7 +251,7 @@ class PendingSwap:
         self.spark, self.path, self.state = spark, path, state
 
     def commit(self) -> None:
-        _finish_swap(_FS(self.spark, self.path), self.path, self.state)
+        _finish_swap(Storage(self.spark, self.path), self.path, self.state)
 
 
 def stage_partitions(spark: SparkSession, path: str, new_content: DataFrame, partition_cols: Sequence[str],
@@ -261,7 +261,7 @@ def stage_partitions(spark: SparkSession, path: str, new_content: DataFrame, par
     ``new_content`` must hold every row those partitions should contain
     afterwards and no row of any other partition.
     """
-    fs = _FS(spark, path)
+    fs = Storage(spark, path)
     recover(spark, path)
     run = uuid.uuid4().hex
     staging = f"{path}/_staging-{run}"
@@ -290,7 +290,7 @@ def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> list[dic
     return [_literal_spec(r, partition_cols) for r in rows]
 
 
-def _in_partitions(df: DataFrame, partition_cols: Sequence[str], touched: list[dict]) -> Column:
+def in_partitions(df: DataFrame, partition_cols: Sequence[str], touched: list[dict]) -> Column:
     if not touched:
         return F.lit(False)
     conds = []
@@ -358,7 +358,7 @@ def _replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
         hit = target.join(batch_keys, list(keys), "left_semi")
         seen = {_partition_dir(d) for d in touched_list}
         touched_list += [d for d in touched_partitions(hit, partition_cols) if _partition_dir(d) not in seen]
-    keep = target.where(_in_partitions(target, partition_cols, touched_list))
+    keep = target.where(in_partitions(target, partition_cols, touched_list))
     keep = keep.join(batch_keys, list(keys), "left_anti")
     new_content = keep.unionByName(_align(batch, target), allowMissingColumns=True)
     rewrite_partitions(spark, path, new_content, partition_cols, touched_list)

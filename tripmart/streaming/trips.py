@@ -67,7 +67,7 @@ def _merge_trips(spark: SparkSession, table: str, batch: DataFrame) -> None:
         return
     if TB.table_exists(spark, table):
         stored = TB.read_table(spark, table).drop("trip_id", "payment_type_description")
-        stored = stored.where(TB._in_partitions(stored, [part], touched))
+        stored = stored.where(TB.in_partitions(stored, [part], touched))
         both = stored.unionByName(best.select(*stored.columns))
         best = WH.dedup_earliest_dropoff(both.drop(part)).withColumn(part, C.month_start("pickup_datetime"))
     keyed = best.withColumn("trip_id", C.surrogate_key(*S.TRIP_KEY))
