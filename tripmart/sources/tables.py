@@ -13,9 +13,10 @@ same way:
 
 Old data stays on disk until step 3 ends. If a run stops anywhere in step 3,
 the next change to the table (or ``recover``) rolls the swap forward from the
-marker, because the staged data was complete before the marker was written.
-A stop before the marker leaves the table untouched. Readers always see
-whole partitions.
+marker, because the staged data was complete before the marker was written;
+the stopped run's own folders are then left in place, hidden from readers,
+since nothing an earlier run wrote is deleted. A stop before the marker
+leaves the table untouched. Readers always see whole partitions.
 
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works on local disk, HDFS and object stores.
@@ -206,19 +207,24 @@ def _literal_spec(row, cols: Sequence[str]) -> dict[str, str | None]:
 
 
 def recover(spark: SparkSession, path: str) -> None:
-    """Finish a partition swap that a stopped run left half done."""
+    """Finish a partition swap that a stopped run left half done.
+
+    Only the renames are completed. The stopped run's staging and trash
+    folders (hidden from readers by their leading underscore) and its marker,
+    renamed to ``_finished-…``, are left in place: nothing an earlier run
+    wrote is deleted.
+    """
     fs = Storage(spark, path)
     marker = f"{path}/{PENDING}"
     if not fs.exists(marker):
         return
     state = json.loads(fs.read_text(marker))
-    _finish_swap(fs, path, state)
+    _apply_swap(fs, path, state)
+    fs.rename(marker, f"{path}/_finished-{state['staging'].rsplit('-', 1)[-1]}")
 
 
-def _finish_swap(fs: Storage, path: str, state: dict) -> None:
-    """Roll a marked swap forward; safe to repeat after a stop at any point."""
-    if not fs.exists(f"{path}/{PENDING}"):
-        return
+def _apply_swap(fs: Storage, path: str, state: dict) -> None:
+    """Move staged partitions in and old ones aside; safe to repeat after a stop at any point."""
     staging, trash = state["staging"], state["trash"]
     staged = set(state["staged"])
     for part in state["partitions"]:
@@ -229,11 +235,18 @@ def _finish_swap(fs: Storage, path: str, state: dict) -> None:
                     fs.rename(target, old)
                 fs.rename(new, target)
         elif fs.exists(target) and not fs.exists(old):
-            # The partition has no rows any more: drop it.
+            # The partition has no rows any more: move it aside.
             fs.rename(target, old)
+
+
+def _finish_swap(fs: Storage, path: str, state: dict) -> None:
+    """Complete this run's own swap and remove the folders this run made."""
+    if not fs.exists(f"{path}/{PENDING}"):
+        return
+    _apply_swap(fs, path, state)
     fs.delete(f"{path}/{PENDING}")
-    fs.delete(staging)
-    fs.delete(trash)
+    fs.delete(state["staging"])
+    fs.delete(state["trash"])
 
 
 def _list_partitions(fs: Storage, root: str, depth: int) -> list[str]:
