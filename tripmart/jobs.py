@@ -70,8 +70,8 @@ def dim_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_vendors(spark: SparkSession, root: str) -> DataFrame:
-    """Vendors present in the fact, named."""
-    return WH.dim_vendors(_fact(spark, root))
+    """Vendors present in the fact, named (read from the staged trips, whose vendors the fact keeps)."""
+    return WH.vendors_of_trips(union_trip_services(spark, root))
 
 
 def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the three raw feeds and of the fact."""
     f = Feeds(spark, root)
     parts = [AN.row_count(getattr(f, t), t) for t in ("green_tripdata", "yellow_tripdata", "fhv_tripdata")]
-    parts.append(AN.row_count(_fact(spark, root), "fact_trips"))
+    parts.append(AN.row_count(WH.trip_keys(union_trip_services(spark, root)), "fact_trips"))
     return R.concat_batches(parts)
 
 
@@ -119,8 +119,8 @@ def count_by_file_period(spark: SparkSession, root: str) -> DataFrame:
 
 def service_month_trip_count(spark: SparkSession, root: str, service: str = "Green", year: int = 2019,
                              month: int = 10) -> DataFrame:
-    """Fact trips of one service in one pickup month."""
-    return AN.service_month_count(_fact(spark, root), service, year, month)
+    """Fact trips of one service in one pickup month, counted as distinct trip keys."""
+    return AN.service_month_count(WH.trip_keys(union_trip_services(spark, root)), service, year, month)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:

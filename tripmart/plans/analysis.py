@@ -63,8 +63,9 @@ def count_by_file_period(feeds: dict[str, DataFrame]) -> DataFrame:
 def service_month_count(fact: DataFrame, service: str = "Green", year: int = 2019, month: int = 10) -> DataFrame:
     """Fact trips of one service picked up in one calendar month.
 
-    The month is a half-open range on the pickup time, so the filter reaches
-    the scan instead of being evaluated on extracted parts.
+    ``fact`` may be the fact or its distinct trip keys (the same rows). The
+    month is a half-open range on the pickup time, so the filter reaches the
+    scan instead of being evaluated on extracted parts.
     """
     start = _dt.datetime(year, month, 1)
     end = _dt.datetime(year + (month == 12), month % 12 + 1, 1)

@@ -157,6 +157,26 @@ def fact_from_raw(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: Da
     return fact_trips(clean_trips(unioned, payment_types), zones)
 
 
+def trip_keys(unioned: DataFrame) -> DataFrame:
+    """The distinct trip keys of the staged trips: exactly the fact's rows, keys only.
+
+    Deduplication keeps one row per key and the lookups joined afterwards
+    are unique by their keys, so the fact has one row per distinct key.
+    Counting keys this way shuffles four columns instead of whole rows,
+    and partial aggregation folds repeated keys before the shuffle.
+    """
+    return unioned.select(*S.TRIP_KEY).distinct()
+
+
+def vendors_of_trips(unioned: DataFrame) -> DataFrame:
+    """The vendor dimension straight from the staged trips.
+
+    Every staged row's key survives deduplication, so the fact holds exactly
+    the staged vendors; this skips the deduplication shuffle entirely.
+    """
+    return dim_vendors(unioned)
+
+
 def dim_vendors(fact: DataFrame) -> DataFrame:
     """Distinct vendors present in the fact, with their published names."""
     vendors = fact.select("vendor_id").where(F.col("vendor_id").isNotNull()).distinct()
