@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripmart.jobs import _fact
+from tripmart.jobs import fact_trips as _fact
 from tripmart.plans import approximate as AP
 from tripmart.plans import graph as GR
 from tripmart.sources.feeds import Feeds

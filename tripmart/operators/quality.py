@@ -9,7 +9,7 @@ single aggregation pass, and keyed checks add one grouped pass each.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,7 +140,6 @@ class Check:
     values: tuple = ()
     parent: str | None = None
     parent_key: str | None = None
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def column_name(self) -> str:
