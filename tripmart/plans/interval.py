@@ -8,7 +8,8 @@ Stored tables (all under one destination folder):
 * ``payment_lookup`` the payment seed, replaced per run;
 * ``staged_trips``  deduplicated trips, partitioned by pickup date; a run
                     rewrites only the days its window covers;
-* ``trips_report``  daily report, partitioned by trip date, likewise;
+* ``trips_report``  daily report, partitioned by month (a day's report is a
+                    handful of rows), rewriting only the months a window touches;
 * ``checks``        results of the run's data checks.
 
 Every dedup key holds its pickup time, so windows never share a duplicate,
@@ -236,16 +237,22 @@ def _days(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
     return out
 
 
+def _months(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
+    return [dt.date(int(m[:4]), int(m[5:7]), 1) for m in months_touching_window(start, end)]
+
+
 def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, start, end,
                    partition_col: str, granularity: str = "timestamp", stop_before_swap: bool = False,
-                   small_partitions: bool = False):
-    """Delete the half-open window ``[start, end)`` of a day-partitioned table and insert ``batch``.
-
-    Only the days the window covers are rewritten; stored rows outside the
-    window (and NULL keys) stay. A batch row outside the window fails the
-    run; an empty batch empties the window. At date granularity the bounds
-    must fall at midnight. Returns the pending swap when asked to stop
-    before it (used to exercise recovery), else None.
+                   small_partitions: bool = False, partition_grain: str = "day"):
+    """Delete the half-open window ``[start, end)`` of a date-partitioned table and insert ``batch``.
+
+    The table is partitioned by the day (``partition_grain="day"``) or the
+    first day of the month (``"month"``) of ``col``, in ``partition_col``.
+    Only the partitions the window covers are rewritten; their stored rows
+    outside the window (and NULL keys) stay. A batch row outside the window
+    fails the run; an empty batch empties the window. At date granularity
+    the bounds must fall at midnight. Returns the pending swap when asked to
+    stop before it (used to exercise recovery), else None.
     """
     s, e = _to_datetime(start), _to_datetime(end)
     if granularity == "date" and (s.time() != dt.time(0) or e.time() != dt.time(0)):
@@ -258,10 +265,13 @@ def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, s
     outside = F.col(col).isNull() | (F.col(col) < lo) | (F.col(col) >= hi)
     guard = F.when(outside, F.raise_error(F.lit(f"batch holds rows with {col} outside [{s}, {e})")))
     batch = batch.where(guard.isNull())
-    touched = [{partition_col: d.isoformat()} for d in _days(s, e)]
+    if partition_grain not in ("day", "month"):
+        raise ValueError(f"unknown partition grain {partition_grain!r}")
+    parts = _days(s, e) if partition_grain == "day" else _months(s, e)
+    touched = [{partition_col: d.isoformat()} for d in parts]
     if TB.table_exists(spark, path):
         stored = TB.read_table(spark, path)
-        in_days = stored.where(_day_range(partition_col, s, e))
+        in_days = stored.where(F.col(partition_col).isin(*parts)) if parts else stored.limit(0)
         keep = in_days.where(F.col(col).isNull() | (F.col(col) < lo) | (F.col(col) >= hi))
         new_content = keep.unionByName(batch.select(*keep.columns))
     else:
@@ -309,10 +319,10 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed:
     replace_window(spark, f"{dst}/staged_trips", staged, "pickup_datetime", s, e, "pickup_date")
     stored_staged = TB.read_table(spark, f"{dst}/staged_trips").where(_day_range("pickup_date", s, e))
     window_rows = R.in_window(stored_staged, "pickup_datetime", s, e)
-    report = daily_trips_report(window_rows)
+    report = daily_trips_report(window_rows).withColumn("report_month", F.trunc("trip_date", "month"))
     pending = replace_window(spark, f"{dst}/trips_report", report, "trip_date", s.date(), e.date(),
-                             "trip_date", granularity="date", stop_before_swap=stop_before_report_swap,
-                             small_partitions=True)
+                             "report_month", granularity="date", stop_before_swap=stop_before_report_swap,
+                             small_partitions=True, partition_grain="month")
     if pending is not None:
         return None
     checks = R.concat_batches([
@@ -321,7 +331,7 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed:
                            lambda n: F.when(n > 0, 0).otherwise(1)),
         Q.summarize("trips_report", "non_negative", "trip_count",
                     Q.check_non_negative(TB.read_table(spark, f"{dst}/trips_report")
-                                         .where(_day_range("trip_date", s, e)), "trip_count")),
+                                         .where(F.col("report_month").isin(*_months(s, e))), "trip_count")),
     ]).withColumn("window_start", F.lit(s.isoformat())).withColumn("window_end", F.lit(e.isoformat()))
     _write_checks(spark, f"{dst}/checks", checks)
     _mark_done(spark, dst, s, e)
