@@ -362,7 +362,9 @@ def partitioned_trip_copy(spark: SparkSession, root: str) -> DataFrame:
     raw = FI.external_table(spark, "yellow_tripdata_external", f"{root.rstrip('/')}/yellow_tripdata.parquet")
     FI.write_partitioned(spark, raw, f"{dst}/yellow_by_dropoff_date", "dropoff_date", "VendorID",
                          "tpep_dropoff_datetime")
-    return spark.read.parquet(f"{dst}/yellow_by_dropoff_date")
+    stored = spark.read.parquet(f"{dst}/yellow_by_dropoff_date")
+    return stored.select("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "fare_amount",
+                         "filename", "dropoff_date")
 
 
 def seed_lookup_load(spark: SparkSession, root: str) -> DataFrame:
