@@ -31,6 +31,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators import relational as R
+
 PENDING = "_pending"
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -365,7 +367,11 @@ def _replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
         append_rows(batch, path, partition_cols)
         return
     target = read_table(spark, path, merge_schema=True)
-    batch_keys = batch.select(*keys).where(_all_not_null(keys)).distinct()
+    # A batch's distinct keys are usually few (a month of bases, a day of
+    # trips); broadcast them when a count proves it, so a hot key in the
+    # stored table never meets a shuffle. Otherwise the join is shuffled and
+    # adaptive execution splits skewed partitions.
+    batch_keys = R.bounded_broadcast(batch.select(*keys).where(_all_not_null(keys)).distinct())
     touched_list = touched_partitions(batch, partition_cols)
     if not partitions_follow_key:
         hit = target.join(batch_keys, list(keys), "left_semi")

@@ -59,6 +59,16 @@ def ingest_stream(spark: SparkSession, landing: dict[str, str], schemas: dict[st
 
 
 def _merge_trips(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    # The micro-batch is read twice (its months, then the merge); keep it
+    # rather than re-reading its files. A lost copy is re-read from them.
+    batch = batch.persist()
+    try:
+        _merge_batch(spark, table, batch)
+    finally:
+        batch.unpersist()
+
+
+def _merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
     part = "pickup_month"
     best = WH.dedup_earliest_dropoff(batch)
     best = best.withColumn(part, C.month_start("pickup_datetime"))
