@@ -47,17 +47,20 @@ def zero_fare_count(raw: DataFrame) -> DataFrame:
 def count_by_file_period(feeds: dict[str, DataFrame]) -> DataFrame:
     """Rows per service and file period, by the year-month written in the file name.
 
-    Each feed is scanned once: counts per month come from the scan and the
-    yearly counts are summed from those few monthly rows.
+    Each feed is scanned once into counts per file month; every monthly
+    count is then emitted under its month and its year and summed, a second
+    aggregation over a few rows per feed.
     """
     monthly = []
     for service, raw in feeds.items():
-        m = raw.groupBy(C.file_period("filename", "month").alias("period")).agg(F.count(F.lit(1)).alias("rows"))
-        monthly.append(m.select(F.lit(service).alias("service"), F.lit("month").alias("grain"), "period", "rows"))
-    months = R.concat_batches(monthly)
-    years = months.groupBy("service", F.substring("period", 1, 4).alias("period")).agg(F.sum("rows").alias("rows"))
-    years = years.select("service", F.lit("year").alias("grain"), "period", F.col("rows").cast("bigint"))
-    return months.unionByName(years)
+        m = raw.groupBy(C.file_period("filename", "month").alias("ym")).agg(F.count(F.lit(1)).alias("n"))
+        monthly.append(m.select(F.lit(service).alias("service"), "ym", "n"))
+    grains = F.array(
+        F.struct(F.lit("month").alias("grain"), F.col("ym").alias("period")),
+        F.struct(F.lit("year").alias("grain"), F.substring("ym", 1, 4).alias("period")),
+    )
+    both = R.concat_batches(monthly).select("service", "n", F.explode(grains).alias("g"))
+    return both.groupBy("service", "g.grain", "g.period").agg(F.sum("n").cast("bigint").alias("rows"))
 
 
 def service_month_count(fact: DataFrame, service: str = "Green", year: int = 2019, month: int = 10) -> DataFrame:
@@ -185,24 +188,20 @@ def zone_revenue_rank(monthly: DataFrame, k: int = 5) -> DataFrame:
 def revenue_month_over_month(monthly: DataFrame) -> DataFrame:
     """Each zone-month's total beside the same zone and service one calendar month before.
 
-    A missing prior month gives NULL rather than skipping back to an older
-    one, so this is an equi-join on the shifted month, not a ``lag``.
+    One pass over the rollup: within each zone and service (a few dozen
+    months at most) the previous stored month is looked up with ``lag``,
+    and used only when it is exactly the calendar month before, so a gap
+    gives NULL rather than an older month.
     """
+    w = Window.partitionBy("pickup_zone", "service_type").orderBy("revenue_month")
     cur = monthly.select("pickup_zone", "service_type", "revenue_month",
                          F.col("revenue_monthly_total_amount").alias("total"))
-    prior = cur.select(
-        F.col("pickup_zone").alias("__z"), F.col("service_type").alias("__s"),
-        F.add_months("revenue_month", 1).alias("__m"), F.col("total").alias("prior_total"),
-    )
-    cond = (
-        cur["pickup_zone"].eqNullSafe(prior["__z"])
-        & cur["service_type"].eqNullSafe(prior["__s"])
-        & (cur["revenue_month"] == prior["__m"])
-    )
-    joined = cur.join(prior, cond, "left")
+    adjacent = F.lag("revenue_month").over(w) == F.add_months("revenue_month", -1)
+    prior = F.when(adjacent, F.lag("total").over(w))
+    with_prior = cur.withColumn("prior_total", prior)
     change = (F.col("total") - F.col("prior_total")).cast("decimal(38,3)")
     ratio = F.when(F.col("prior_total") != 0, change.cast("double") / F.col("prior_total").cast("double"))
-    return joined.select(
+    return with_prior.select(
         "pickup_zone", "service_type", "revenue_month", "total", "prior_total",
         change.alias("change"), ratio.cast("double").alias("change_ratio"),
     )

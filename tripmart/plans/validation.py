@@ -94,15 +94,19 @@ def unaccepted_codes(unioned: DataFrame) -> DataFrame:
 
 
 def orphan_zone_trips(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
-    """Fact trips whose non-NULL pickup or dropoff zone id has no zone row, per side and id."""
+    """Fact trips whose non-NULL pickup or dropoff zone id has no zone row, per side and id.
+
+    One pass over the fact: each trip yields its (side, id) pairs, which
+    meet the broadcast zone ids once and are then counted.
+    """
     ids = R.bounded_broadcast(zones_dim.select(F.col("location_id").alias("__id")).distinct(), 100_000)
-    parts = []
-    for side in ("pickup", "dropoff"):
-        col = f"{side}_location_id"
-        orphans = fact.select(col).where(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("__id"), "left_anti")
-        parts.append(orphans.groupBy(F.col(col).alias("location_id")).agg(F.count(F.lit(1)).alias("trips"))
-                     .select(F.lit(side).alias("side"), "location_id", "trips"))
-    return R.concat_batches(parts)
+    sides = F.array(
+        F.struct(F.lit("pickup").alias("side"), F.col("pickup_location_id").alias("location_id")),
+        F.struct(F.lit("dropoff").alias("side"), F.col("dropoff_location_id").alias("location_id")),
+    )
+    pairs = fact.select(F.explode(sides).alias("p")).select("p.*").where(F.col("location_id").isNotNull())
+    orphans = pairs.join(ids, F.col("location_id") == F.col("__id"), "left_anti")
+    return orphans.groupBy("side", "location_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def source_freshness(feeds: dict[str, tuple[DataFrame, str]], as_of="2021-01-02 00:00:00",
