@@ -124,3 +124,12 @@ def test_read_month_files_from_landed_layout(spark, scratch):
     assert sorted(r.month for r in df.collect()) == ["2019-12", "2020-01", "2020-02"]
     with pytest.raises(FileNotFoundError, match="2020-03"):
         IV.read_month_files(spark, scratch, "2020-01-01", "2020-03-01", services=["yellow"])
+
+
+def test_run_over_a_window_without_trips_stores_empty_tables(spark, data_root):
+    f = Feeds(spark, f"{data_root}/sf0.001")
+    feeds = {"green": f.green_tripdata, "yellow": f.yellow_tripdata}
+    dst = tempfile.mkdtemp(prefix="empty-window-")
+    # Every feed's files start in 2019; 2018-12-31 holds only a few late rows, if any.
+    report = IV.interval_run(spark, feeds, f.payment_lookup, dst, "2019-01-01", "2019-01-01")
+    assert report.count() == 0 and IV.stored_staged(spark, dst).count() == 0

@@ -33,6 +33,14 @@ from tripmart.sources import tables as TB
 
 DEFAULT_SERVICES = ("green", "yellow")
 
+STAGED_SCHEMA = ("pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_location_id bigint, "
+                 "dropoff_location_id bigint, fare_amount double, taxi_type string, payment_type_name string, "
+                 "pickup_date date")
+RAW_SCHEMA = ("pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_location_id bigint, "
+              "dropoff_location_id bigint, fare_amount double, payment_type bigint, taxi_type string, month string")
+REPORT_SCHEMA = ("trip_date date, taxi_type string, payment_type string, trip_count bigint, total_fare double, "
+                 "avg_fare double, report_month date")
+
 
 # ---------------------------------------------------------------- month ranges
 
@@ -175,7 +183,7 @@ def ingest_trips(spark: SparkSession, feeds: dict[str, DataFrame], raw_path: str
     rows = read_month_range(feeds, start, end, services, months + extra)
     TB.replace_table(spark, rows, raw_path, partition_by=["taxi_type", "month"],
                      validate=lambda staged: check_months_present(spark, staged, services, months))
-    return spark.read.parquet(raw_path).select(*S.INGESTED_COLUMNS)
+    return TB.read_table(spark, raw_path, schema=RAW_SCHEMA).select(*S.INGESTED_COLUMNS)
 
 
 # ---------------------------------------------------------------- staging and report
@@ -317,7 +325,8 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed:
     lookup = spark.read.parquet(f"{dst}/payment_lookup")
     staged = stage_interval(raw, lookup, s, e).withColumn("pickup_date", C.calendar_date("pickup_datetime"))
     replace_window(spark, f"{dst}/staged_trips", staged, "pickup_datetime", s, e, "pickup_date")
-    stored_staged = TB.read_table(spark, f"{dst}/staged_trips").where(_day_range("pickup_date", s, e))
+    stored_staged = TB.read_table(spark, f"{dst}/staged_trips", schema=STAGED_SCHEMA).where(
+        _day_range("pickup_date", s, e))
     window_rows = R.in_window(stored_staged, "pickup_datetime", s, e)
     report = daily_trips_report(window_rows).withColumn("report_month", F.trunc("trip_date", "month"))
     pending = replace_window(spark, f"{dst}/trips_report", report, "trip_date", s.date(), e.date(),
@@ -330,7 +339,7 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed:
         Q.summarize_scalar("staged_trips", "not_empty", "*", window_rows.agg(F.count(F.lit(1)).alias("n")),
                            lambda n: F.when(n > 0, 0).otherwise(1)),
         Q.summarize("trips_report", "non_negative", "trip_count",
-                    Q.check_non_negative(TB.read_table(spark, f"{dst}/trips_report")
+                    Q.check_non_negative(TB.read_table(spark, f"{dst}/trips_report", schema=REPORT_SCHEMA)
                                          .where(F.col("report_month").isin(*_months(s, e))), "trip_count")),
     ]).withColumn("window_start", F.lit(s.isoformat())).withColumn("window_end", F.lit(e.isoformat()))
     _write_checks(spark, f"{dst}/checks", checks)
@@ -339,11 +348,11 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed:
 
 
 def stored_report(spark: SparkSession, dst: str) -> DataFrame:
-    return TB.read_table(spark, f"{dst}/trips_report").select(*S.REPORT_COLUMNS)
+    return TB.read_table(spark, f"{dst}/trips_report", schema=REPORT_SCHEMA).select(*S.REPORT_COLUMNS)
 
 
 def stored_staged(spark: SparkSession, dst: str) -> DataFrame:
-    return TB.read_table(spark, f"{dst}/staged_trips").select(*S.INTERVAL_STAGED_COLUMNS)
+    return TB.read_table(spark, f"{dst}/staged_trips", schema=STAGED_SCHEMA).select(*S.INTERVAL_STAGED_COLUMNS)
 
 
 def _run_log(dst: str, s: dt.datetime, e: dt.datetime) -> str:

@@ -157,11 +157,20 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schema=None) -> DataFrame:
+    """A stored table, after finishing any swap a stopped run left behind.
+
+    With ``schema`` (columns and partition columns), a table that holds no
+    rows yet reads as empty instead of failing to infer its columns.
+    """
     recover(spark, path)
     reader = spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
+    if schema is not None:
+        if not table_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        reader = reader.schema(schema)
     return reader.parquet(path)
 
 
