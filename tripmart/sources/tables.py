@@ -28,6 +28,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,6 +179,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return Storage(spark, path).exists(path)
 
 
+def stored_rows(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The stored table, or None when there is no table or it has never held a row."""
+    if not table_exists(spark, path):
+        return None
+    try:
+        return read_table(spark, path, merge_schema=merge_schema)
+    except AnalysisException:
+        return None
+
+
 def append_new_columns(spark: SparkSession, path: str, batch: DataFrame,
                        partition_by: Sequence[str] = ()) -> None:
     """Append ``batch``, widening the table with any columns it lacks.
@@ -186,10 +197,11 @@ def append_new_columns(spark: SparkSession, path: str, batch: DataFrame,
     rows read NULL in the new columns, and a stored column missing from the
     batch is written as NULL. No column is ever dropped.
     """
-    if not table_exists(spark, path):
+    current = stored_rows(spark, path, merge_schema=True)
+    if current is None:
         append_rows(batch, path, partition_by)
         return
-    stored = read_table(spark, path, merge_schema=True).schema
+    stored = current.schema
     have = {f.name.lower(): f for f in stored.fields}
     cols = []
     for f in stored.fields:
@@ -372,10 +384,10 @@ def _align(batch: DataFrame, target: DataFrame) -> DataFrame:
 
 def _replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                   partition_cols: Sequence[str], partitions_follow_key: bool) -> None:
-    if not table_exists(spark, path):
+    target = stored_rows(spark, path, merge_schema=True)
+    if target is None:
         append_rows(batch, path, partition_cols)
         return
-    target = read_table(spark, path, merge_schema=True)
     # A batch's distinct keys are usually few (a month of bases, a day of
     # trips); broadcast them when a count proves it, so a hot key in the
     # stored table never meets a shuffle. Otherwise the join is shuffled and
