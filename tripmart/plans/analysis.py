@@ -27,12 +27,18 @@ def _sum_exact(c: str) -> Column:
 
 
 def vendors_in_range(raw: DataFrame, lo="2020-03-01", hi="2020-03-15",
-                     col: str = "tpep_dropoff_datetime") -> DataFrame:
+                     col: str = "tpep_dropoff_datetime", date_col: str | None = None) -> DataFrame:
     """Distinct vendors (NULL included) with a dropoff in the closed range ``[lo, hi]``.
 
-    Date bounds mean midnight, so the last day counts only at 00:00:00.
+    Date bounds mean midnight, so the last day counts only at 00:00:00. On a
+    table partitioned by the dropoff date, name that column as ``date_col``:
+    the same range on it is implied by the time bounds and lets the scan skip
+    every other day's partition.
     """
-    return R.in_closed_range(raw.select("VendorID", col), col, lo, hi).select("VendorID").distinct()
+    df = raw
+    if date_col is not None:
+        df = df.where(F.col(date_col).between(R.as_literal(lo, "date"), R.as_literal(hi, "date")))
+    return R.in_closed_range(df.select("VendorID", col), col, lo, hi).select("VendorID").distinct()
 
 
 def row_count(df: DataFrame, name: str) -> DataFrame:
