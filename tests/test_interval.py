@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -133,3 +134,21 @@ def test_run_over_a_window_without_trips_stores_empty_tables(spark, data_root):
     # Every feed's files start in 2019; 2018-12-31 holds only a few late rows, if any.
     report = IV.interval_run(spark, feeds, f.payment_lookup, dst, "2019-01-01", "2019-01-01")
     assert report.count() == 0 and IV.stored_staged(spark, dst).count() == 0
+
+
+def test_interval_run_over_landed_monthly_files(spark, scratch):
+    import glob
+    import shutil
+    rows = {"2019-03": [RW.yellow("2019-03-05 10:00:00", "2019-03-05 10:10:00", fare=4.0),
+                        RW.yellow("2019-03-06 10:00:00", "2019-03-06 10:10:00", fare=6.0)],
+            "2019-04": [RW.yellow("2019-03-31 23:00:00", "2019-03-31 23:10:00", fare=5.0)]}
+    landed = f"{scratch}/landed"
+    os.makedirs(landed)
+    for m, rs in rows.items():
+        spark.createDataFrame(rs, RW.YELLOW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/tmp_{m}")
+        shutil.move(glob.glob(f"{scratch}/tmp_{m}/part-*.parquet")[0], f"{landed}/yellow_tripdata_{m}.parquet")
+    dst = f"{scratch}/dst"
+    report = IV.interval_run(spark, landed, RW.payments(spark), dst, "2019-03-01", "2019-04-01",
+                             services=["yellow"], late_months=1)
+    got = sorted((r.trip_date.isoformat(), r.trip_count, r.total_fare) for r in report.collect())
+    assert got == [("2019-03-05", 1, 4.0), ("2019-03-06", 1, 6.0), ("2019-03-31", 1, 5.0)]

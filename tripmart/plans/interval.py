@@ -168,11 +168,14 @@ def check_months_present(spark: SparkSession, raw_path: str, services: Sequence[
         raise FileNotFoundError(f"no monthly file for: {', '.join(missing)}")
 
 
-def ingest_trips(spark: SparkSession, feeds: dict[str, DataFrame], raw_path: str, start, end,
+def ingest_trips(spark: SparkSession, feeds: dict[str, DataFrame] | str, raw_path: str, start, end,
                  services: Sequence[str] = DEFAULT_SERVICES, late_months: int = 0,
                  window: bool = False) -> DataFrame:
     """Replace the raw ingestion table with the files of the months touching the range.
 
+    ``feeds`` is either each service's raw rows (carrying ``filename``) or
+    a folder of landed ``{service}_tripdata_{YYYY-MM}.parquet`` files.
+
     With ``window=True`` the range is half-open; ``late_months`` following
     months are also read when their files exist, so rows that arrive in a
     later month's file still reach their own window. A missing requested
@@ -180,7 +183,10 @@ def ingest_trips(spark: SparkSession, feeds: dict[str, DataFrame], raw_path: str
     """
     months = months_touching_window(start, end) if window else months_between(start, end)
     extra = [m for m in following_months(months[-1], late_months) if m not in months] if months else []
-    rows = read_month_range(feeds, start, end, services, months + extra)
+    if isinstance(feeds, str):
+        rows = read_month_files(spark, feeds, start, end, services, months=months, optional=extra)
+    else:
+        rows = read_month_range(feeds, start, end, services, months + extra)
     TB.replace_table(spark, rows, raw_path, partition_by=["taxi_type", "month"],
                      validate=lambda staged: check_months_present(spark, staged, services, months))
     return TB.read_table(spark, raw_path, schema=RAW_SCHEMA).select(*S.INGESTED_COLUMNS)
@@ -307,7 +313,7 @@ def _write_checks(spark: SparkSession, path: str, checks: DataFrame) -> None:
     TB.append_rows(checks, path)
 
 
-def interval_run(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed: DataFrame, dst: str,
+def interval_run(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str,
                  start, end, services: Sequence[str] = DEFAULT_SERVICES, late_months: int = 0,
                  stop_before_report_swap: bool = False) -> DataFrame:
     """One run for the half-open window ``[start, end)``; returns the stored daily report.
@@ -379,7 +385,7 @@ def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
     return out
 
 
-def backfill(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed: DataFrame, dst: str, start, end,
+def backfill(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str, start, end,
              services: Sequence[str] = DEFAULT_SERVICES, late_months: int = 3, resume: bool = True,
              windows: Sequence[tuple[dt.datetime, dt.datetime]] | None = None) -> None:
     """Run ``[start, end)`` as consecutive calendar-month windows.
@@ -399,7 +405,8 @@ def backfill(spark: SparkSession, feeds: dict[str, DataFrame], payment_seed: Dat
 
 
 def read_month_files(spark: SparkSession, root: str, start, end, services: Sequence[str] = DEFAULT_SERVICES,
-                     late_months: int = 0) -> DataFrame:
+                     late_months: int = 0, months: Sequence[str] | None = None,
+                     optional: Sequence[str] = ()) -> DataFrame:
     """Normalized rows of ``{root}/{service}_tripdata_{YYYY-MM}.parquet`` for every month touching ``[start, end]``.
 
     This is the layout monthly files land in. Missing requested files fail
@@ -407,8 +414,10 @@ def read_month_files(spark: SparkSession, root: str, start, end, services: Seque
     files are added when they exist. The file name comes from each row's
     ``_metadata``, so every file is read by executors in one scan per service.
     """
-    months = months_between(start, end)
-    extra = following_months(months[-1], late_months) if months else []
+    if months is None:
+        months = months_between(start, end)
+        optional = following_months(months[-1], late_months) if months else []
+    months, extra = list(months), [m for m in optional if m not in months]
     fs = TB.Storage(spark, root)
     parts, missing = [], []
     for svc in services:
@@ -427,5 +436,5 @@ def read_month_files(spark: SparkSession, root: str, start, end, services: Seque
     if missing:
         raise FileNotFoundError(f"no monthly file at: {', '.join(missing)}")
     if not parts:
-        raise FileNotFoundError("no monthly files in the range")
+        return spark.createDataFrame([], RAW_SCHEMA)
     return R.concat_batches(parts)
