@@ -64,3 +64,11 @@ def test_bounded_broadcast_falls_back_beyond_the_bound(spark):
     plan_small = left.join(small, left.k == small.id)._jdf.queryExecution().optimizedPlan().toString()
     plan_big = left.join(big, left.k == big.id)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
+
+
+def test_seed_from_csv_file(spark, scratch):
+    with open(f"{scratch}/payment_lookup.csv", "w") as f:
+        f.write("payment_type_id,payment_type_name\n0,flex_fare\n1,credit_card\n")
+    seed = FI.load_seed(spark, f"{scratch}/payment_lookup.csv", f"{scratch}/seed_csv")
+    assert seed.dtypes == [("payment_type_id", "bigint"), ("payment_type_name", "string")]
+    assert seed.count() == 2
