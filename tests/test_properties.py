@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests import rows as RW
 from tripmart import schemas as S
+from tripmart.plans import interval as IV
 from tripmart.plans import warehouse as WH
 
 BASE = dt.datetime(2019, 1, 1, 10, 0)
@@ -59,3 +60,32 @@ def test_dedup_matches_brute_force(spark, raw, parts):
                   r.payment_type) for r in WH.clean_trips(u, RW.payment_types(spark)).collect())
     assert got == brute_force(raw)
     assert WH.clean_trips(u, RW.payment_types(spark)).columns == S.CLEAN_COLUMNS
+
+
+interval_row = st.tuples(
+    st.sampled_from(["green", "yellow"]),                                  # service
+    st.integers(0, 1),                                                     # pickup minute
+    st.sampled_from([1, 2]),                                               # pickup zone
+    st.one_of(st.none(), st.sampled_from([10.0, 12.5])),                   # fare
+    st.one_of(st.none(), st.sampled_from([0, 1, 7])),                      # payment code
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(interval_row, min_size=0, max_size=10), st.integers(1, 3))
+def test_interval_dedup_matches_brute_force(spark, raw, parts):
+    names = {0: "flex_fare", 1: "credit_card"}
+    rows = [(BASE + dt.timedelta(minutes=m), BASE + dt.timedelta(minutes=9), z, 3, fare, pay, svc, "2019-01")
+            for svc, m, z, fare, pay in raw]
+    df = spark.createDataFrame(rows, IV.RAW_SCHEMA).repartition(parts)
+    got = sorted((r.pickup_datetime, r.pickup_location_id, r.fare_amount is None, r.fare_amount or 0.0, r.taxi_type,
+                  r.payment_type_name or "") for r in
+                 IV.stage_interval(df, RW.payments(spark), BASE, BASE + dt.timedelta(days=1)).collect())
+    best = {}
+    for pickup, dropoff, zone, dzone, fare, pay, svc, _ in rows:
+        key = (pickup, dropoff, zone, dzone, fare)
+        name = names.get(pay)
+        order = (svc, (name is None, name or ""))
+        if key not in best or order < best[key][0]:
+            best[key] = (order, (pickup, zone, fare is None, fare or 0.0, svc, name or ""))
+    assert got == sorted(v for _, v in best.values())
