@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests import rows as RW
 from tripmart import schemas as S
 from tripmart.plans import interval as IV
+from tripmart.sources import tables as TB
 from tripmart.plans import warehouse as WH
 
 BASE = dt.datetime(2019, 1, 1, 10, 0)
@@ -89,3 +90,28 @@ def test_interval_dedup_matches_brute_force(spark, raw, parts):
         if key not in best or order < best[key][0]:
             best[key] = (order, (pickup, zone, fare is None, fare or 0.0, svc, name or ""))
     assert got == sorted(v for _, v in best.values())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 95), min_size=0, max_size=8), st.lists(st.integers(0, 95), min_size=0, max_size=5),
+       st.integers(0, 3), st.integers(1, 3))
+def test_window_replacement_touches_only_its_window(spark, stored_hours, batch_hours, start_day, days):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    schema = "pickup_datetime timestamp_ntz, fare_amount double"
+    start = BASE.replace(hour=0) + dt.timedelta(days=start_day)
+    end = start + dt.timedelta(days=days)
+    stored = [(BASE.replace(hour=0) + dt.timedelta(hours=h), 1.0) for h in stored_hours]
+    batch = [(start + dt.timedelta(hours=h % (24 * days)), 2.0) for h in batch_hours]
+    path = tempfile.mkdtemp(prefix="window-") + "/t"
+    frame = lambda rows: spark.createDataFrame(rows, schema).withColumn("d", F.to_date("pickup_datetime"))
+    IV.replace_window(spark, path, frame(stored), "pickup_datetime", BASE.replace(hour=0),
+                      BASE.replace(hour=0) + dt.timedelta(days=4), "d")
+    for _ in range(2):
+        IV.replace_window(spark, path, frame(batch), "pickup_datetime", start, end, "d")
+        table = TB.stored_rows(spark, path)
+        got = [] if table is None else sorted((r.pickup_datetime, r.fare_amount) for r in table.collect())
+        want = sorted([r for r in stored if not (start <= r[0] < end)] + batch)
+        assert got == want

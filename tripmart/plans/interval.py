@@ -283,8 +283,8 @@ def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, s
         raise ValueError(f"unknown partition grain {partition_grain!r}")
     parts = _days(s, e) if partition_grain == "day" else _months(s, e)
     touched = [{partition_col: d.isoformat()} for d in parts]
-    if TB.table_exists(spark, path):
-        stored = TB.read_table(spark, path)
+    stored = TB.stored_rows(spark, path)
+    if stored is not None:
         in_days = stored.where(F.col(partition_col).isin(*parts)) if parts else stored.limit(0)
         keep = in_days.where(F.col(col).isNull() | (F.col(col) < lo) | (F.col(col) >= hi))
         new_content = keep.unionByName(batch.select(*keep.columns))
