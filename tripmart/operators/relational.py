@@ -17,23 +17,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-# Row counts (capped) of sides already checked, by plan and input files.
-_CHECKED: dict[tuple, int] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join only when it holds at most ``max_rows`` rows.
 
     Larger sides are returned unmarked so the planner falls back to a
     shuffle join (with adaptive skew handling) instead of copying an
-    unbounded table to every executor. A check is remembered for the same
-    plan over the same input files (written files are never changed in
-    place), so a lookup shared by many jobs is counted once.
+    unbounded table to every executor. The rows are counted anew for each
+    call (no further than the limit), since a lookup may have been replaced.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    n = _CHECKED.get(key)
-    if n is None:
-        n = _CHECKED[key] = df.limit(max_rows + 1).count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
