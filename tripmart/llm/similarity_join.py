@@ -3,7 +3,7 @@
 The join follows chosen paths. Every set keeps a few of its shingles, sampled by a hash that all sets
 share, and goes to the bucket of each; two similar sets are likely to keep a common shingle. A bucket
 that is too large (a passage that many documents quote) is split again on further shared shingles,
-a small one is compared exactly, all sets against all. Independent runs repeat this until a pair at
+a small one is compared exactly, all sets against all. Sets whose sketches resemble no other in the bucket leave it first. Independent runs repeat this until a pair at
 the threshold is found with the wanted probability.
 
 Documents with equal sets are one class from the start, so copies never meet each other. Inside a
@@ -15,12 +15,13 @@ edited copies) is compared in blocks, one task for every two blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripmart.llm import arrays
 from tripmart.llm.components import checkpointed, connected
@@ -33,6 +34,9 @@ RECALL = 0.999
 #: Sets in a bucket that is compared at once, and how often a larger bucket is split on further shingles.
 BUCKET_SETS = 1000
 DEPTH = 3
+#: Smallest shingle hashes of a set that stand for it in a first look, and the share of them (in percent) that two sets must have in
+#: common to be compared. Two sets at the threshold share about 80 percent; fewer than 30 have a chance of 3 in a million.
+SKETCH, LEAST_PERCENT = 16, 30
 
 
 def runs_for(recall: float, threshold_percent: int = THRESHOLD_PERCENT, depth: int = DEPTH) -> int:
@@ -100,10 +104,12 @@ def _signatures(docs: DataFrame, runs: int) -> DataFrame:
 
     def run(column: pa.Array) -> list:
         ids: list[bytes | None] = []
+        sketches: list[bytes] = []
         paths, counts = [], []
         for texts in arrays.slices(column):
             values, offsets = shingle_sets(texts)
             ids += _set_ids(values, offsets)
+            sketches += [values[a:min(b, a + SKETCH)].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             sizes = np.diff(offsets)
             owners = np.repeat(np.arange(len(texts)), sizes)
             limits = _limits(sizes)[owners]
@@ -114,24 +120,23 @@ def _signatures(docs: DataFrame, runs: int) -> DataFrame:
             counts.append(np.bincount(owner, minlength=len(texts)))
         ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1, np.int64)
         flat = np.concatenate(paths).view(np.int64) if paths else np.zeros(0, np.int64)
-        return [pa.array(ids, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
+        return [pa.array(ids, pa.binary()), pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
 
-    return arrays.with_columns(docs, [F.col("text")], pa.schema([("set_id", pa.binary()), ("paths", pa.list_(pa.int64()))]), run).drop("text")
+    added = pa.schema([("set_id", pa.binary()), ("sketch", pa.binary()), ("paths", pa.list_(pa.int64()))])
+    return arrays.with_columns(docs, [F.col("text")], added, run).drop("text")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """set_id and the shingle hashes of every document."""
+    """The documents with their shingle hashes in place of the text."""
 
     def run(column: pa.Array) -> list:
-        ids: list[bytes | None] = []
         sets: list[bytes] = []
         for texts in arrays.slices(column):
             values, offsets = shingle_sets(texts)
-            ids += _set_ids(values, offsets)
-            sets += [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-        return [pa.array(ids, pa.binary()), pa.array(sets, pa.binary())]
+            sets += [values[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        return [pa.array(sets, pa.binary())]
 
-    return arrays.with_columns(docs, [F.col("text")], pa.schema([("set_id", pa.binary()), ("shingles", pa.binary())]), run).select("set_id", "shingles")
+    return arrays.with_columns(docs, [F.col("text")], pa.schema([("shingles", pa.binary())]), run).drop("text")
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +175,23 @@ def _intersections(members: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _resemble(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list[int], list[bytes]]:
+    """The bucket and the sets in it, or in two blocks of it, whose sketch resembles that of another set."""
+    ids, blocks, sketches = zip(*rows)
+    members = [np.frombuffer(x, np.uint64) for x in sketches]
+    sizes = np.array([len(m) for m in members])
+    near = 100 * _intersections(members) >= LEAST_PERCENT * np.minimum(sizes[:, None], sizes[None, :])
+    np.fill_diagonal(near, False)
+    if left != right:
+        block = np.array(blocks)
+        near &= block[:, None] != block[None, :]
+    kept = np.flatnonzero(near.any(1))
+    return [path] * len(kept), [ids[i] for i in kept]
+
+
 def _compare(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list[bytes], list[int], list[bytes]]:
     """Links of the sets in one bucket, or between two blocks of it, and the smallest set each is connected with there."""
-    ids, shingles, copies, buckets, blocks = zip(*sorted(rows))
+    ids, blocks, shingles, copies, buckets = zip(*sorted({row[0]: row for row in rows}.values()))
     members = [np.frombuffer(x, np.uint64) for x in shingles]
     sizes = np.array([len(m) for m in members])
     common = _intersections(members)
@@ -195,26 +214,33 @@ def _compare(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list[
     return [ids[i] for i in linked], links[linked].tolist(), [ids[label[i]] for i in linked]
 
 
-def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each run of rows with equal path, left and right; a run has two blocks of rows at most."""
-    key, rows = None, []
+def _in_buckets(rows: DataFrame, columns: list[str], compare: Callable[..., tuple], schema: pa.Schema) -> DataFrame:
+    """What `compare` finds in every bucket (path, n) of `rows`; a bucket above BUCKET_SETS is compared in blocks of about that size."""
+    blocks = F.ceil(F.col("n") / BUCKET_SETS).cast("int")
+    key = ["path", "left", "right"]
+    dealt = (rows.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
 
-    def emit(found: tuple) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found[0], pa.binary()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.binary())],
-                                          names=["set_id", "links", "root"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, own = None, []
 
-    for batch in batches:
-        out: tuple[list, list, list] = ([], [], [])
-        for path, left, right, *row in zip(*(c.to_pylist() for c in batch.columns)):
-            if key != (path, left, right):
-                if len(rows) > 1:
-                    for total, part in zip(out, _compare(*key, rows)):
-                        total += part
-                key, rows = (path, left, right), []
-            rows.append(tuple(row))
-        yield emit(out)
-    if len(rows) > 1:
-        yield emit(_compare(*key, rows))
+        def emit(found: list[list]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(f, t.type) for f, t in zip(found, schema)], names=schema.names)
+
+        for batch in batches:
+            out: list[list] = [[] for _ in schema]
+            for path, left, right, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != (path, left, right):
+                    if len(own) > 1:
+                        for total, part in zip(out, compare(*bucket, own)):
+                            total += part
+                    bucket, own = (path, left, right), []
+                own.append(tuple(row))
+            yield emit(out)
+        if len(own) > 1:
+            yield emit(compare(*bucket, own))
+
+    return dealt.select(*key, "set_id", "block", *columns).repartition(*key).sortWithinPartitions(*key).mapInArrow(run, from_arrow_schema(schema))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -230,14 +256,14 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     signatures = checkpointed(_signatures(source, runs_for(RECALL)))
     one = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
     classes = (signatures.where("set_id IS NOT NULL").groupBy("set_id")
-               .agg(F.min(one).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths")))
-    buckets = checkpointed(_shared(classes.select("set_id", F.explode("paths").alias("path"))))
-    wanted = (buckets.select("set_id").distinct().join(classes.drop("paths"), "set_id")
-              .select("set_id", "copies", F.col("first.id").alias("one_id"), F.col("first.text_hash").alias("one_hash")))
-    wanted = checkpointed(wanted)
-    chosen = source.join(bounded_broadcast(wanted.select("one_id", "one_hash"), 2_000_000),
-                         source["text_hash"].eqNullSafe(F.col("one_hash")) & source["id"].eqNullSafe(F.col("one_id")), "left_semi")
-    sets = checkpointed(_sets(chosen).dropDuplicates(["set_id"]).join(wanted.select("set_id", "copies"), "set_id"))
+               .agg(F.min(one).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")))
+    met = _shared(classes.select("set_id", F.explode("paths").alias("path"))).join(classes.select("set_id", "sketch"), "set_id")
+    alike = _in_buckets(met, ["sketch"], _resemble, pa.schema([("path", pa.int64()), ("set_id", pa.binary())]))
+    buckets = checkpointed(_shared(checkpointed(alike.distinct())))
+    wanted = checkpointed(buckets.select("set_id").distinct().join(classes.select("set_id", "copies", "first"), "set_id")
+                          .select("set_id", "copies", F.col("first.id").alias("one_id"), F.col("first.text_hash").alias("one_hash")))
+    chosen = source.join(bounded_broadcast(wanted, 2_000_000), source["text_hash"].eqNullSafe(F.col("one_hash")) & source["id"].eqNullSafe(F.col("one_id")))
+    sets = checkpointed(_sets(chosen.select("set_id", "copies", "text")))
 
     final = buckets.where(F.col("n") <= BUCKET_SETS)
     large = buckets.where(F.col("n") > BUCKET_SETS)
@@ -267,17 +293,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def _compared(final: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare the sets of every bucket; a bucket above BUCKET_SETS in blocks of about that size."""
-    blocks = F.ceil(F.col("n") / BUCKET_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    """Compare the sets of every bucket exactly."""
     listed = final.groupBy("set_id").agg(F.collect_list(F.struct("path", "n")).alias("all"))
-    rows = (listed.join(sets, "set_id").select("set_id", "shingles", "copies", F.col("all.path").alias("buckets"), F.explode("all").alias("one"))
-            .select("set_id", "shingles", "copies", "buckets", "one.path", "one.n").withColumn("block", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
-    key = ["path", "left", "right"]
-    return (rows.select(*key, "set_id", "shingles", "copies", "buckets", "block").repartition(*key).sortWithinPartitions(*key)
-            .mapInArrow(_compare_sorted, "set_id binary, links long, root binary"))
+    rows = (sets.join(bounded_broadcast(checkpointed(listed), 1_000_000), "set_id")
+            .select("set_id", "shingles", "copies", F.col("all.path").alias("buckets"), F.explode("all").alias("one"))
+            .select("set_id", "shingles", "copies", "buckets", "one.path", "one.n"))
+    found = pa.schema([("set_id", pa.binary()), ("links", pa.int64()), ("root", pa.binary())])
+    return _in_buckets(rows, ["shingles", "copies", "buckets"], _compare, found)
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
