@@ -149,6 +149,23 @@ def test_interval_run_over_landed_monthly_files(spark, scratch):
         shutil.move(glob.glob(f"{scratch}/tmp_{m}/part-*.parquet")[0], f"{landed}/yellow_tripdata_{m}.parquet")
     dst = f"{scratch}/dst"
     report = IV.interval_run(spark, landed, RW.payments(spark), dst, "2019-03-01", "2019-04-01",
-                             services=["yellow"], late_months=1)
+                             services=["yellow"])
     got = sorted((r.trip_date.isoformat(), r.trip_count, r.total_fare) for r in report.collect())
     assert got == [("2019-03-05", 1, 4.0), ("2019-03-06", 1, 6.0), ("2019-03-31", 1, 5.0)]
+
+
+def test_trips_filed_early_or_very_late_reach_their_window(spark, scratch):
+    def rows(stamps, name):
+        return (spark.createDataFrame([(s, s, 1, 2, 5.0, 1, name) for s in stamps],
+                                      "p string, d string, pu long, do long, fare double, pay long, filename string")
+                .selectExpr("cast(p as timestamp_ntz) tpep_pickup_datetime", "cast(d as timestamp_ntz) tpep_dropoff_datetime",
+                            "pu PULocationID", "do DOLocationID", "fare fare_amount", "pay payment_type", "filename"))
+
+    feed = rows(["2020-01-05 10:00:00", "2020-02-03 10:00:00"], "yellow_tripdata_2020-01.parquet")
+    for month, stamp in (("02", "2020-02-07 10:00:00"), ("06", "2020-01-09 10:00:00")):
+        feed = feed.union(rows([stamp], f"yellow_tripdata_2020-{month}.parquet"))
+    lookup = spark.createDataFrame([(1, "credit_card")], "payment_type_id long, payment_type_name string")
+    IV.backfill(spark, {"yellow": feed}, lookup, scratch, "2020-01-01", "2020-03-01", services=["yellow"])
+    assert IV.stored_staged(spark, scratch).count() == 4
+    IV.interval_run(spark, {"yellow": feed}, lookup, scratch, "2020-01-01", "2020-02-01", services=["yellow"])
+    assert IV.stored_staged(spark, scratch).count() == 4

@@ -149,8 +149,9 @@ def truncate_to_second(c: str | Column) -> Column:
 
 
 def iso_seconds(c: str | Column) -> Column:
-    """ISO text at second precision."""
-    return F.date_format(col_of(c), "yyyy-MM-dd'T'HH:mm:ss")
+    """ISO text at second precision, whatever the session's time zone."""
+    text = col_of(c).cast("timestamp_ntz").cast("string")
+    return F.replace(F.substring(text, 1, 19), F.lit(" "), F.lit("T"))
 
 
 def month_label(year: str | Column, month: str | Column) -> Column:

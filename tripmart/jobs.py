@@ -210,6 +210,7 @@ PERIOD_END = "2021-01-01"
 
 def _window_rows(f: Feeds, start, end, services=IV.DEFAULT_SERVICES) -> DataFrame:
     months = IV.months_touching_window(start, end)
+    IV.require_months(IV.landed_files(f.spark, _taxi_feeds(f), services), months)
     return IV.read_month_range(_taxi_feeds(f), start, end, services, months, pickup_window=(start, end))
 
 

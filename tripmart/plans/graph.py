@@ -21,12 +21,10 @@ MAX_ITERATIONS = 1_000
 
 def trip_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): ids seen as pickup or dropoff, and trip counts between non-NULL ids."""
-    pu = fact.select(F.col("pickup_location_id").alias("id"))
-    do = fact.select(F.col("dropoff_location_id").alias("id"))
-    nodes = pu.unionByName(do).where(F.col("id").isNotNull()).distinct()
-    edges = (fact.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
-             .groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
-             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    pairs = (fact.groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
+             .agg(F.count(F.lit(1)).cast("double").alias("weight"))).checkpoint(eager=True)
+    nodes = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id"))).where("id IS NOT NULL").distinct()
+    edges = pairs.where("src IS NOT NULL AND dst IS NOT NULL")
     return nodes, edges
 
 
@@ -63,6 +61,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         dangling = stats["dangling"] or 0.0
         if stats["delta"] <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still moves by more than {tol} after {max_iter} iterations")
     return ranks.select(F.col("id").cast("int").alias("location_id"), F.col("rank").alias("score"))
 
 

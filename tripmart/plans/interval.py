@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,27 +169,61 @@ def check_months_present(spark: SparkSession, raw_path: str, services: Sequence[
         raise FileNotFoundError(f"no monthly file for: {', '.join(missing)}")
 
 
+def landed_files(spark: SparkSession, feeds: dict[str, DataFrame] | str, services: Sequence[str]) -> dict[str, dict[str, str]]:
+    """Months for which each service has a file, with a mark that changes when a landed file does.
+
+    Reads file names only: a folder listing, or the name column of the given rows.
+    """
+    out: dict[str, dict[str, str]] = {}
+    if isinstance(feeds, str):
+        fs = TB.Storage(spark, feeds)
+        listed = [(f.getPath().getName(), f.getModificationTime()) for f in fs.fs.listStatus(fs.p(feeds))]
+        for svc in services:
+            names = [(re.fullmatch(rf"{re.escape(svc)}_tripdata_(\d{{4}}-\d{{2}})\.parquet", name), at) for name, at in listed]
+            out[svc] = {m[1]: str(at) for m, at in names if m}
+        return out
+    for svc in services:
+        if svc not in feeds:
+            raise ValueError(f"unknown service {svc!r}")
+        months = feeds[svc].select("filename").distinct().select(C.file_period("filename", "month").alias("m")).distinct().collect()
+        out[svc] = {r["m"]: "" for r in sorted(months, key=lambda r: r["m"] or "") if r["m"]}
+    return out
+
+
+def require_months(landed: dict[str, dict[str, str]], months: Sequence[str]) -> None:
+    """Fail when a service has no file for one of ``months``."""
+    missing = [f"{svc} {m}" for svc, have in landed.items() for m in months if m not in have]
+    if missing:
+        raise FileNotFoundError(f"no monthly file for: {', '.join(missing)}")
+
+
 def ingest_trips(spark: SparkSession, feeds: dict[str, DataFrame] | str, raw_path: str, start, end,
-                 services: Sequence[str] = DEFAULT_SERVICES, late_months: int = 0,
-                 window: bool = False) -> DataFrame:
+                 services: Sequence[str] = DEFAULT_SERVICES, window: bool = False) -> DataFrame:
     """Replace the raw ingestion table with the files of the months touching the range.
 
     ``feeds`` is either each service's raw rows (carrying ``filename``) or
     a folder of landed ``{service}_tripdata_{YYYY-MM}.parquet`` files.
 
-    With ``window=True`` the range is half-open; ``late_months`` following
-    months are also read when their files exist, so rows that arrive in a
-    later month's file still reach their own window. A missing requested
-    month fails the run before the stored table changes.
+    With ``window=True`` the range is half-open and the table gets the rows
+    picked up inside it from every file there is, however early or late they
+    were filed; the bounds reach the scan, which skips the rest. A missing
+    month of the range fails the run before the stored table changes.
     """
-    months = months_touching_window(start, end) if window else months_between(start, end)
-    extra = [m for m in following_months(months[-1], late_months) if m not in months] if months else []
-    if isinstance(feeds, str):
-        rows = read_month_files(spark, feeds, start, end, services, months=months, optional=extra)
+    if window:
+        months = months_touching_window(start, end)
+        landed = landed_files(spark, feeds, services)
+        require_months(landed, months)
+        every = sorted({m for have in landed.values() for m in have})
+        if isinstance(feeds, str):
+            rows = read_month_files(spark, feeds, start, end, services, months=months, optional=every, pickup_window=(start, end))
+        else:
+            rows = read_month_range(feeds, start, end, services, every, pickup_window=(start, end))
+        TB.replace_table(spark, rows, raw_path, partition_by=["taxi_type", "month"])
     else:
-        rows = read_month_range(feeds, start, end, services, months + extra)
-    TB.replace_table(spark, rows, raw_path, partition_by=["taxi_type", "month"],
-                     validate=lambda staged: check_months_present(spark, staged, services, months))
+        months = months_between(start, end)
+        rows = read_month_files(spark, feeds, start, end, services, months=months) if isinstance(feeds, str) else read_month_range(feeds, start, end, services, months)
+        TB.replace_table(spark, rows, raw_path, partition_by=["taxi_type", "month"],
+                         validate=lambda staged: check_months_present(spark, staged, services, months))
     return TB.read_table(spark, raw_path, schema=RAW_SCHEMA).select(*S.INGESTED_COLUMNS)
 
 
@@ -309,12 +344,21 @@ def _day_range(partition_col: str, s: dt.datetime, e: dt.datetime):
     return F.col(partition_col).between(F.lit(s.date()), F.lit(last))
 
 
+def check_payment_lookup(lookup: DataFrame) -> None:
+    """Fail unless the payment ids are unique and neither an id nor a name is NULL."""
+    broken = {"payment_type_id is NULL": Q.check_not_null(lookup, "payment_type_id"), "payment_type_name is NULL": Q.check_not_null(lookup, "payment_type_name"),
+              "payment_type_id repeats": Q.check_unique(lookup, "payment_type_id")}
+    found = [rule for rule, rows in broken.items() if not rows.isEmpty()]
+    if found:
+        raise ValueError(f"payment lookup: {', '.join(found)}")
+
+
 def _write_checks(spark: SparkSession, path: str, checks: DataFrame) -> None:
     TB.append_rows(checks, path)
 
 
 def interval_run(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str,
-                 start, end, services: Sequence[str] = DEFAULT_SERVICES, late_months: int = 0,
+                 start, end, services: Sequence[str] = DEFAULT_SERVICES,
                  stop_before_report_swap: bool = False) -> DataFrame:
     """One run for the half-open window ``[start, end)``; returns the stored daily report.
 
@@ -326,7 +370,8 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment
     s, e = _to_datetime(start), _to_datetime(end)
     if s.time() != dt.time(0) or e.time() != dt.time(0):
         raise ValueError("report windows must start and end at midnight")
-    raw = ingest_trips(spark, feeds, f"{dst}/raw_trips", s, e, services, late_months, window=True)
+    raw = ingest_trips(spark, feeds, f"{dst}/raw_trips", s, e, services, window=True)
+    check_payment_lookup(payment_seed)
     TB.replace_table(spark, payment_seed, f"{dst}/payment_lookup")
     lookup = spark.read.parquet(f"{dst}/payment_lookup")
     staged = stage_interval(raw, lookup, s, e).withColumn("pickup_date", C.calendar_date("pickup_datetime"))
@@ -349,7 +394,7 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment
                                          .where(F.col("report_month").isin(*_months(s, e))), "trip_count")),
     ]).withColumn("window_start", F.lit(s.isoformat())).withColumn("window_end", F.lit(e.isoformat()))
     _write_checks(spark, f"{dst}/checks", checks)
-    _mark_done(spark, dst, s, e)
+    _mark_done(spark, dst, s, e, landed_files(spark, feeds, services))
     return stored_report(spark, dst)
 
 
@@ -365,12 +410,14 @@ def _run_log(dst: str, s: dt.datetime, e: dt.datetime) -> str:
     return f"{dst}/_runs/{s:%Y%m%dT%H%M%S}_{e:%Y%m%dT%H%M%S}.json"
 
 
-def _mark_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime) -> None:
-    TB.Storage(spark, dst).write_text(_run_log(dst, s, e), json.dumps({"start": s.isoformat(), "end": e.isoformat()}))
+def _mark_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime, landed: dict[str, dict[str, str]]) -> None:
+    TB.Storage(spark, dst).write_text(_run_log(dst, s, e), json.dumps({"start": s.isoformat(), "end": e.isoformat(), "files": landed}))
 
 
-def window_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime) -> bool:
-    return TB.Storage(spark, dst).exists(_run_log(dst, s, e))
+def window_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime, landed: dict[str, dict[str, str]]) -> bool:
+    """Whether the window was finished for the same services and files."""
+    fs = TB.Storage(spark, dst)
+    return fs.exists(_run_log(dst, s, e)) and json.loads(fs.read_text(_run_log(dst, s, e))).get("files") == landed
 
 
 def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -386,27 +433,28 @@ def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
 
 
 def backfill(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str, start, end,
-             services: Sequence[str] = DEFAULT_SERVICES, late_months: int = 3, resume: bool = True,
+             services: Sequence[str] = DEFAULT_SERVICES, resume: bool = True,
              windows: Sequence[tuple[dt.datetime, dt.datetime]] | None = None) -> None:
     """Run ``[start, end)`` as consecutive calendar-month windows.
 
-    Each window reads its own months plus ``late_months`` following files,
-    so rows filed late still land in their pickup's window. With
-    ``resume``, windows already recorded as finished are skipped; any
+    Each window takes its rows from every file, so a trip lands in its
+    pickup's window whenever it was filed. With ``resume``, windows already
+    recorded as finished for the same services and files are skipped; any
     half-swapped table is completed first.
     """
     for path in ("raw_trips", "staged_trips", "trips_report"):
         if TB.table_exists(spark, f"{dst}/{path}"):
             TB.recover(spark, f"{dst}/{path}")
+    landed = landed_files(spark, feeds, services)
     for s, e in (windows or month_windows(start, end)):
-        if resume and window_done(spark, dst, s, e):
+        if resume and window_done(spark, dst, s, e, landed):
             continue
-        interval_run(spark, feeds, payment_seed, dst, s, e, services, late_months)
+        interval_run(spark, feeds, payment_seed, dst, s, e, services)
 
 
 def read_month_files(spark: SparkSession, root: str, start, end, services: Sequence[str] = DEFAULT_SERVICES,
                      late_months: int = 0, months: Sequence[str] | None = None,
-                     optional: Sequence[str] = ()) -> DataFrame:
+                     optional: Sequence[str] = (), pickup_window: tuple | None = None) -> DataFrame:
     """Normalized rows of ``{root}/{service}_tripdata_{YYYY-MM}.parquet`` for every month touching ``[start, end]``.
 
     This is the layout monthly files land in. Missing requested files fail
@@ -432,6 +480,8 @@ def read_month_files(spark: SparkSession, root: str, start, end, services: Seque
                 missing.append(path)
         if paths:
             raw = spark.read.parquet(*paths).withColumn("filename", F.col("_metadata.file_name"))
+            if pickup_window is not None:
+                raw = R.in_window(raw, S.INGEST_SOURCE_COLUMNS[svc]["pickup_datetime"], *(_to_datetime(b) for b in pickup_window))
             parts.append(normalize_trips(raw, svc))
     if missing:
         raise FileNotFoundError(f"no monthly file at: {', '.join(missing)}")

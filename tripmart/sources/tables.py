@@ -185,7 +185,9 @@ def stored_rows(spark: SparkSession, path: str, merge_schema: bool = False) -> D
         return None
     try:
         return read_table(spark, path, merge_schema=merge_schema)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return None
 
 

@@ -32,7 +32,8 @@ from tripmart.sources import tables as TB
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # Monthly files may land again, or with old dates, long after the newest one: no file is forgotten or passed over for its age.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
             .parquet(folder))
 
 
