@@ -436,3 +436,15 @@ def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
 def zone_pair_duration_profile(spark: SparkSession, root: str) -> DataFrame:
     """Median and 90th-percentile trip minutes per zone pair and pickup hour."""
     return AP.zone_pair_duration_profile(_fact(spark, root))
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every raw green and yellow record and its money, by service and pickup month."""
+    f = Feeds(spark, root)
+    raw = {"Green": (f.green_tripdata, "lpep_pickup_datetime"), "Yellow": (f.yellow_tripdata, "tpep_pickup_datetime")}
+    return AN.feed_reconciliation(raw, clean_trips(spark, root))
+
+
+def peak_active_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Most trips under way at one moment, per service and day."""
+    return AN.peak_active_trips(fact_trips(spark, root))

@@ -310,3 +310,50 @@ def null_counts(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
                      F.col(f"__n{i}").alias("null_rows"), F.col("__rows").alias("rows"))
             for i, c in enumerate(cols)]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------------------- accounting and load
+
+
+def feed_reconciliation(raw: dict[str, tuple[DataFrame, str]], clean: DataFrame) -> DataFrame:
+    """Raw records and money by service and pickup month: without a vendor, kept as a clean trip, or removed as a duplicate.
+
+    ``raw`` maps a service to its raw rows and the name of their pickup column. Amounts are rounded to three places first, as in staging.
+    """
+    def rows(df: DataFrame, service, pickup: str, vendor, kept: bool) -> DataFrame:
+        return df.select(service.alias("service_type"), F.trunc(pickup, "month").alias("month"), vendor.alias("has_vendor"),
+                         F.lit(kept).alias("kept"), F.coalesce(F.col("total_amount").cast("decimal(18,3)"), F.lit(0)).cast("decimal(18,3)").alias("amount"))
+
+    parts = [rows(df, F.lit(service), pickup, F.col("VendorID").isNotNull(), False) for service, (df, pickup) in raw.items()]
+    parts.append(rows(clean, F.col("service_type"), "pickup_datetime", F.lit(True), True))
+    kinds = {"raw": ~F.col("kept"), "no_vendor": ~F.col("has_vendor"), "kept": F.col("kept")}
+    sums = R.concat_batches(parts).groupBy("service_type", "month").agg(
+        *(F.count_if(test).alias(f"{name}_rows") for name, test in kinds.items()),
+        *(F.coalesce(F.sum(F.when(test, F.col("amount"))), F.lit(0)).cast("decimal(38,3)").alias(f"{name}_total") for name, test in kinds.items()))
+    rest = {f"duplicate_{unit}": F.col(f"raw_{unit}") - F.col(f"no_vendor_{unit}") - F.col(f"kept_{unit}") for unit in ("rows", "total")}
+    return sums.withColumns(rest).select(
+        "service_type", "month", "raw_rows", "no_vendor_rows", "duplicate_rows", "kept_rows",
+        "raw_total", "no_vendor_total", F.col("duplicate_total").cast("decimal(38,3)").alias("duplicate_total"), "kept_total")
+
+
+def peak_active_trips(fact: DataFrame) -> DataFrame:
+    """Most trips under way at one moment of each date and service, and the earliest such moment.
+
+    A trip counts from its pickup up to, not including, its dropoff, on every date that it touches. Starts and ends are summed by
+    moment before they are ordered, so a busy date sorts its distinct moments, not its trips.
+    """
+    day = F.expr("INTERVAL '1' DAY")
+    trips = fact.where("dropoff_datetime > pickup_datetime").select("service_type", "pickup_datetime", "dropoff_datetime", F.explode(F.sequence(
+        F.to_date("pickup_datetime"), F.to_date(F.col("dropoff_datetime") - F.expr("INTERVAL '0.000001' SECOND")), day)).alias("trip_date"))
+    midnight = F.col("trip_date").cast("timestamp_ntz")
+    begins = F.struct(F.greatest("pickup_datetime", midnight).alias("at"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change"))
+    moments = (trips.select("service_type", "trip_date", F.explode(F.array(begins, ends)).alias("e"))
+               .where((F.col("e.change") > 0) | (F.col("e.at") < midnight + day))
+               .groupBy("service_type", "trip_date", F.col("e.at").alias("at"))
+               .agg(F.sum("e.change").alias("change"), F.count_if(F.col("e.change") > 0).alias("begun")))
+    order = Window.partitionBy("service_type", "trip_date").orderBy("at")
+    running = moments.withColumn("active", F.sum("change").over(order))
+    top = Window.partitionBy("service_type", "trip_date")
+    return (running.withColumn("peak", F.max("active").over(top)).groupBy("service_type", "trip_date")
+            .agg(F.sum("begun").alias("active_trips"), F.max("active").alias("peak_trips"), F.min(F.when(F.col("active") == F.col("peak"), F.col("at"))).alias("peak_time")))
