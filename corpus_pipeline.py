@@ -33,9 +33,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their token ids; the text is what the ids decode to."""
-    ranks = jobs.ranks(spark)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.withColumn("text", decoded["decoded"].cast("string")).drop("decoded")
+    coded = byte_bpe.round_trip(docs, jobs.ranks(spark), decoded="text")
+    return coded.withColumn("text", coded["text"].cast("string")).select(*(c for c in docs.columns if c.lower() != "ids"), "ids")
 
 
 STAGES = [("quality rules", keep_good), ("near duplicates", keep_one_of_each), ("benchmark leaks", drop_leaks),

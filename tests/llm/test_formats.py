@@ -21,6 +21,9 @@ def test_tokens_equal_the_public_encoder_and_decode_to_the_text(spark):
     for row in rows:
         assert row["ids"] == encoder.encode_ordinary(row["text"] or "")
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
+    once = byte_bpe.round_trip(docs, ranks).collect()
+    assert sorted(map(repr, once)) == sorted(map(repr, rows))
+    assert byte_bpe.decode(spark.createDataFrame([(None,), ([],)], "ids array<int>"), ranks).where("decoded = X''").count() == 2
 
 
 def test_layouts_give_the_same_turns(spark):

@@ -6,7 +6,7 @@ costs a few nanoseconds a byte; a loop over words costs a hundred times that.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 #: Temporary arrays of this many 8-byte values stay in a core's cache.
 SLICE_BYTES = 1 << 17
+#: Bytes of a batch that are worked on and given back at a time.
+PART_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -126,19 +128,32 @@ def windows(found: Tokens, n: int) -> tuple[np.ndarray, np.ndarray]:
     return joined[same], same
 
 
-def with_columns(df: DataFrame, inputs: list[Column], added: pa.Schema,
-                 compute: Callable[..., list]) -> DataFrame:
-    """The rows of `df` and the columns that `compute` makes from Arrow arrays of `inputs`; columns of the same names are replaced."""
-    names = {name.lower() for name in added.names}
-    kept = [c for c in df.columns if c.lower() not in names]
-    source = df.select(*(df[f"`{c}`"] for c in kept), *(c.alias(f"_input_{i}") for i, c in enumerate(inputs)))
+def with_columns(df: DataFrame, inputs: list[Column | str], added: pa.Schema, compute: Callable[..., list], drop: Sequence[str] = ()) -> DataFrame:
+    """The rows of `df` and the columns that `compute` makes from Arrow arrays of `inputs`; columns of the same names are replaced.
+
+    An input given by name is sent to the Python workers once, beside the columns that stay. `drop` names columns that aren't returned.
+    `compute` gets rows of about PART_BYTES at a time, so that a worker's memory doesn't grow with the length of the texts in a batch.
+    """
+    gone = {name.lower() for name in [*added.names, *drop]}
+    kept = [c for c in df.columns if c.lower() not in gone]
+    sent: list[Column] = [df[f"`{c}`"] for c in kept]
+    places = []
+    for c in inputs:
+        if isinstance(c, str) and c in kept:
+            places.append(kept.index(c))
+        else:
+            places.append(len(sent))
+            sent.append((df[f"`{c}`"] if isinstance(c, str) else c).alias(f"_input_{len(sent)}"))
     schema = StructType([df.schema[c] for c in kept] + from_arrow_schema(added).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(*batch.columns[len(kept):])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept)], *(m if isinstance(m, pa.Array) else pa.array(m, f.type) for m, f in zip(made, added))],
-                names=[*kept, *added.names])
-
-    return source.mapInArrow(run, schema)
+            rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1))
+            for begin in range(0, batch.num_rows, rows):
+                part = batch.slice(begin, rows)
+                made = compute(*(part.column(i) for i in places))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:len(kept)], *(m if isinstance(m, pa.Array) else pa.array(m, f.type) for m, f in zip(made, added))],
+                    names=[*kept, *added.names])
+
+    return df.select(*sent).mapInArrow(run, schema)

@@ -18,8 +18,9 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tripmart.llm import arrays
 
@@ -134,34 +135,70 @@ class _Pieces(dict):
         return ids
 
 
+def _encoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    """Function from texts to arrays of ids."""
+    ids_of, split = _Pieces(ranks).__getitem__, splitter()
+
+    def run(texts: pa.Array) -> pa.Array:
+        coded, ends = bytearray(), [0]
+        for x in texts:
+            coded += b"".join(map(ids_of, split(x.as_py() or "")))
+            ends.append(len(coded) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(coded, np.int32)))
+
+    return run
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    """Function from arrays of ids to bytes."""
+    token = {rank: token for token, rank in ranks.items()}.__getitem__
+
+    def run(ids: pa.Array) -> pa.Array:
+        flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        return pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+
+    return run
+
+
+def _text(df: DataFrame, text: str) -> Column | str:
+    return text if text in df.columns and df.schema[text].dataType == StringType() else F.col(text).cast("string")
+
+
 def encode(df: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of a text column as an array of integers. Null and empty texts have no tokens; there are no special tokens."""
     shared = df.sparkSession.sparkContext.broadcast(dict(ranks))
-    state: list[_Pieces] = []
+    state: list[Callable] = []
 
-    def run(column: pa.Array) -> list:
+    def run(texts: pa.Array) -> list:
         if not state:
-            state.append(_Pieces(shared.value))
-        ids_of, split = state[0].__getitem__, splitter()
-        coded = [b"".join(map(ids_of, split(x))) if x else b"" for x in column.to_pylist()]
-        ends = np.concatenate([[0], np.cumsum([len(c) // 4 for c in coded], dtype=np.int64)])
-        flat = pa.array(np.frombuffer(b"".join(coded), np.int32))
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)]
+            state.append(_encoder(shared.value))
+        return [state[0](texts)]
 
-    return arrays.with_columns(df, [F.col(text).cast("string")], pa.schema([(ids, pa.list_(pa.int32()))]), run)
+    return arrays.with_columns(df, [_text(df, text)], pa.schema([(ids, pa.list_(pa.int32()))]), run)
 
 
 def decode(df: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that token ids stand for. Null: empty. An id outside the vocabulary is an error."""
     shared = df.sparkSession.sparkContext.broadcast(dict(ranks))
-    state: list[dict[int, bytes]] = []
+    state: list[Callable] = []
 
     def run(column: pa.Array) -> list:
         if not state:
-            state.append({rank: token for token, rank in shared.value.items()})
-        token = state[0].__getitem__
-        flat = column.values.to_numpy(zero_copy_only=False)
-        ends = column.offsets.to_numpy()
-        return [pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())]
+            state.append(_decoder(shared.value))
+        return [state[0](column)]
+
+    return arrays.with_columns(df, [ids], pa.schema([(decoded, pa.binary())]), run)
+
+
+def round_trip(df: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add what `encode` adds and what `decode` makes of those ids, in one pass: a text is sent to one Python worker, not to two."""
+    shared = df.sparkSession.sparkContext.broadcast(dict(ranks))
+    state: list[Callable] = []
+
+    def run(texts: pa.Array) -> list:
+        if not state:
+            state.extend((_encoder(shared.value), _decoder(shared.value)))
+        coded = state[0](texts)
+        return [coded, state[1](coded)]
 
-    return arrays.with_columns(df, [F.coalesce(F.col(ids), F.array().cast("array<int>"))], pa.schema([(decoded, pa.binary())]), run)
+    return arrays.with_columns(df, [_text(df, text)], pa.schema([(ids, pa.list_(pa.int32())), (decoded, pa.binary())]), run)

@@ -53,11 +53,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Number and digest of the token ids of every document, and the digest of the text decoded from them."""
-    vocabulary = ranks(spark, tokenizers)
-    coded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    decoded = byte_bpe.decode(coded, vocabulary)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_bpe.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), ranks(spark, tokenizers), decoded="text")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

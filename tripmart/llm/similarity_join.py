@@ -123,7 +123,7 @@ def _signatures(docs: DataFrame, runs: int) -> DataFrame:
         return [pa.array(ids, pa.binary()), pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
 
     added = pa.schema([("set_id", pa.binary()), ("sketch", pa.binary()), ("paths", pa.list_(pa.int64()))])
-    return arrays.with_columns(docs, [F.col("text")], added, run).drop("text")
+    return arrays.with_columns(docs, ["text"], added, run, drop=["text"])
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def _sets(docs: DataFrame) -> DataFrame:
             sets += [values[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
         return [pa.array(sets, pa.binary())]
 
-    return arrays.with_columns(docs, [F.col("text")], pa.schema([("shingles", pa.binary())]), run).drop("text")
+    return arrays.with_columns(docs, ["text"], pa.schema([("shingles", pa.binary())]), run, drop=["text"])
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
