@@ -10,6 +10,7 @@ to its length, where a search for the best pair after each merge would take its
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import re
 from array import array
@@ -18,6 +19,7 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -30,7 +32,7 @@ _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _PLAIN = re.compile(rf"[\t-\r -~{_LATIN}]*")
 _PLAIN_PATTERN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
 #: Pre-tokens whose ids a worker keeps, and the longest that it keeps (in characters).
-KEPT_PIECES = 800_000
+KEPT_PIECES = 500_000
 KEPT_LENGTH = 48
 
 
@@ -160,6 +162,12 @@ def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     return run
 
 
+@functools.lru_cache(maxsize=1)
+def _coders(shared: Broadcast) -> tuple[Callable[[pa.Array], pa.Array], Callable[[pa.Array], pa.Array]]:
+    """Encoder and decoder of a worker process. Later tasks of the process use them again, with the pre-tokens that they know."""
+    return _encoder(shared.value), _decoder(shared.value)
+
+
 def _text(df: DataFrame, text: str) -> Column | str:
     return text if text in df.columns and df.schema[text].dataType == StringType() else F.col(text).cast("string")
 
@@ -167,12 +175,9 @@ def _text(df: DataFrame, text: str) -> Column | str:
 def encode(df: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of a text column as an array of integers. Null and empty texts have no tokens; there are no special tokens."""
     shared = df.sparkSession.sparkContext.broadcast(dict(ranks))
-    state: list[Callable] = []
 
     def run(texts: pa.Array) -> list:
-        if not state:
-            state.append(_encoder(shared.value))
-        return [state[0](texts)]
+        return [_coders(shared)[0](texts)]
 
     return arrays.with_columns(df, [_text(df, text)], pa.schema([(ids, pa.list_(pa.int32()))]), run)
 
@@ -180,12 +185,9 @@ def encode(df: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: s
 def decode(df: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that token ids stand for. Null: empty. An id outside the vocabulary is an error."""
     shared = df.sparkSession.sparkContext.broadcast(dict(ranks))
-    state: list[Callable] = []
 
     def run(column: pa.Array) -> list:
-        if not state:
-            state.append(_decoder(shared.value))
-        return [state[0](column)]
+        return [_coders(shared)[1](column)]
 
     return arrays.with_columns(df, [ids], pa.schema([(decoded, pa.binary())]), run)
 
@@ -193,12 +195,10 @@ def decode(df: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids", decoded:
 def round_trip(df: DataFrame, ranks: Mapping[bytes, int], text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add what `encode` adds and what `decode` makes of those ids, in one pass: a text is sent to one Python worker, not to two."""
     shared = df.sparkSession.sparkContext.broadcast(dict(ranks))
-    state: list[Callable] = []
 
     def run(texts: pa.Array) -> list:
-        if not state:
-            state.extend((_encoder(shared.value), _decoder(shared.value)))
-        coded = state[0](texts)
-        return [coded, state[1](coded)]
+        encoded, decoded_from = _coders(shared)
+        coded = encoded(texts)
+        return [coded, decoded_from(coded)]
 
     return arrays.with_columns(df, [_text(df, text)], pa.schema([(ids, pa.list_(pa.int32())), (decoded, pa.binary())]), run)
