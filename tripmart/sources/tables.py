@@ -45,7 +45,7 @@ class Storage:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._jvm = jvm
+        self._jvm, self._conf = jvm, conf
         self.path = jvm.org.apache.hadoop.fs.Path(path)
         self.fs = self.path.getFileSystem(conf)
 
@@ -88,6 +88,24 @@ class Storage:
         finally:
             reader.close()
 
+    def files(self, path: str) -> list[str]:
+        """Files that a path stands for: itself, those in a folder, or those that fit a pattern. Hidden ones are left out."""
+        found = self.fs.globStatus(self.p(path))
+        if not found:
+            raise FileNotFoundError(path)
+        inside = [s for f in found for s in (self.fs.listStatus(f.getPath()) if f.isDirectory() else [f])]
+        return [s.getPath().toString() for s in inside if s.isFile() and s.getPath().getName()[0] not in "._"]
+
+    def first_line(self, path: str) -> str | None:
+        """First line of a text file, unpacked if its name has the ending of a compressed one; None if it is empty."""
+        stream = self.fs.open(self.p(path))
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(self.p(path))
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
+            reader.close()
+
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
