@@ -54,6 +54,16 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert sorted(kept) == sorted({r["class_id"] for r in rows.values()})
 
 
+def test_large_groups_of_one_template_stay_linked(spark, monkeypatch):
+    texts = []
+    for group in range(12):
+        words = _prose(300 + group, 120).split()
+        texts += [" ".join([*words[:60], f"name{copy}", *words[61:]]) for copy in range(30)]
+    monkeypatch.setattr(similarity_join, "BUCKET_SETS", 20)
+    rows = similarity_join.similar_documents(_docs(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_links"], r["class_id"]) for r in rows} == {i: (29, i // 30 * 30) for i in range(360)}
+
+
 def test_repeated_rows_and_null_ids_keep_one_document(spark):
     text = _prose(1, 80)
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (3, None), (None, None)], "doc_id long, text string")

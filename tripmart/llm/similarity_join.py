@@ -9,7 +9,7 @@ the threshold is found with the wanted probability.
 Documents with equal sets are one class from the start, so copies never meet each other. Inside a
 bucket the comparison yields a count of links for each set and its smallest neighbour, not pairs; a pair
 that meets in several buckets counts in the first of them. A bucket that no shingle can split (thousands of
-edited copies) is compared in blocks, one task for every two blocks.
+edited copies) is compared in blocks, one task for every two blocks. Buckets with the same members are one once they are final.
 """
 
 from __future__ import annotations
@@ -140,19 +140,29 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows path, set_id, shingles: the paths on which each set leaves its bucket."""
+    """Rows runs, n, set_id, shingles: the paths on which each set leaves its bucket of n sets, for every path in `runs` that led to it."""
     for batch in batches:
-        for path, set_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+        for runs, n, set_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
             values = np.frombuffer(shingles, np.uint64)
-            _, onward = _choose(values, _limits(np.array([len(values)])), np.array([path], np.int64).view(np.uint64)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(onward.view(np.int64)), pa.array([set_id] * len(onward), pa.binary())], names=["path", "set_id"])
+            limits = _limits(np.array([len(values)]))
+            onward = np.concatenate([_choose(values, limits, path)[1] for path in np.array(runs, np.int64).view(np.uint64)])
+            yield pa.RecordBatch.from_arrays([pa.array(onward.view(np.int64)), pa.array([set_id] * len(onward), pa.binary()), pa.array([n] * len(onward), pa.int64())],
+                                             names=["path", "set_id", "whole"])
 
 
-def _shared(level: DataFrame) -> DataFrame:
-    """Buckets of at least two sets with their sizes; of several buckets with the same members only one."""
-    sizes = (level.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
-             .where("n > 1").groupBy("n", "members").agg(F.min("path").alias("path")))
-    return level.join(sizes.select("path", "n"), "path")
+def _sizes(level: DataFrame) -> DataFrame:
+    """Size of every bucket of at least two sets, and a hash of its members."""
+    return level.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members")).where("n > 1")
+
+
+def _shared(level: DataFrame, sizes: DataFrame, apart: bool = False) -> DataFrame:
+    """Buckets with their sizes; of several with the same members only one. `apart` keeps those above BUCKET_SETS, which are to be split.
+
+    The sets of one template keep or lose all their common shingles together, so each bucket is split on its own path: only
+    independent splits make up for a loss.
+    """
+    own = F.when(F.lit(apart) & (F.col("n") > BUCKET_SETS), F.col("path"))
+    return level.join(sizes.groupBy("n", "members", own.alias("own")).agg(F.min("path").alias("path")).select("path", "n"), "path")
 
 
 def _intersections(members: list[np.ndarray]) -> np.ndarray:
@@ -257,24 +267,33 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     one = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
     classes = (signatures.where("set_id IS NOT NULL").groupBy("set_id")
                .agg(F.min(one).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")))
-    met = _shared(classes.select("set_id", F.explode("paths").alias("path"))).join(classes.select("set_id", "sketch"), "set_id")
+    level = classes.select("set_id", F.explode("paths").alias("path"))
+    sizes = checkpointed(_sizes(level))
+    met = _shared(level, sizes).join(classes.select("set_id", "sketch"), "set_id")
     alike = _in_buckets(met, ["sketch"], _resemble, pa.schema([("path", pa.int64()), ("set_id", pa.binary())]))
-    buckets = checkpointed(_shared(checkpointed(alike.distinct())))
+    alike = checkpointed(alike.distinct())
+    buckets = checkpointed(_shared(alike, _sizes(alike), apart=True))
     wanted = checkpointed(buckets.select("set_id").distinct().join(classes.select("set_id", "copies", "first"), "set_id")
                           .select("set_id", "copies", F.col("first.id").alias("one_id"), F.col("first.text_hash").alias("one_hash")))
     chosen = source.join(bounded_broadcast(wanted, 2_000_000), source["text_hash"].eqNullSafe(F.col("one_hash")) & source["id"].eqNullSafe(F.col("one_id")))
     sets = checkpointed(_sets(chosen.select("set_id", "copies", "text")))
 
     final = buckets.where(F.col("n") <= BUCKET_SETS)
-    large = buckets.where(F.col("n") > BUCKET_SETS)
+    runs = sizes.where(F.col("n") > BUCKET_SETS).groupBy("n", "members").agg(F.min("path").alias("path"), F.collect_list("path").alias("runs"))
+    large = buckets.where(F.col("n") > BUCKET_SETS).join(runs.select("path", "runs"), "path")
+    whole = large.select("path", "set_id").limit(0)
     for _ in range(DEPTH - 1):
         if large.isEmpty():
             break
-        onward = large.select("path", "set_id").join(sets.select("set_id", "shingles"), "set_id").select("path", "set_id", "shingles")
-        split = checkpointed(_shared(onward.mapInArrow(_split, "path long, set_id binary")))
-        final = final.unionByName(split.where(F.col("n") <= BUCKET_SETS))
-        large = split.where(F.col("n") > BUCKET_SETS)
-    final = final.unionByName(large)
+        onward = large.select("runs", "n", "set_id").join(sets.select("set_id", "shingles"), "set_id").select("runs", "n", "set_id", "shingles")
+        level = checkpointed(onward.mapInArrow(_split, "path long, set_id binary, whole long"))
+        split = checkpointed(_shared(level, _sizes(level), apart=True))
+        small, undivided = F.col("n") <= BUCKET_SETS, F.col("n") == F.col("whole")
+        final = final.unionByName(split.where(small).drop("whole"))
+        whole = whole.unionByName(split.where(~small & undivided).select("path", "set_id"))
+        large = split.where(~small & ~undivided).withColumn("runs", F.array("path"))
+    whole = whole.unionByName(large.select("path", "set_id"))
+    final = final.unionByName(_shared(whole, _sizes(whole)))
 
     found = checkpointed(_compared(final, sets))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
