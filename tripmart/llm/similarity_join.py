@@ -39,12 +39,12 @@ DEPTH = 3
 SKETCH, LEAST_PERCENT = 16, 30
 
 
-def runs_for(recall: float, threshold_percent: int = THRESHOLD_PERCENT, depth: int = DEPTH) -> int:
+def runs_for(recall: float, depth: int = DEPTH) -> int:
     """Runs after which a pair at the threshold shared a bucket with probability `recall`, even at the last depth."""
-    common = 2 / (1 + threshold_percent / 100)  # kept shingles that two such sets share on average
+    # A set that contains the other shares one kept shingle with it on average; sets of equal size share more.
     found = 1.0
     for _ in range(depth):
-        found = 1 - math.exp(-common * found)
+        found = 1 - math.exp(-found)
     return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
 
