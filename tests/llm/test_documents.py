@@ -113,6 +113,14 @@ def test_edited_items_are_found_and_other_documents_are_not(spark):
     assert decontamination.find(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_every_sixth_word_replaced_are_found(spark):
+    items = [(i, _prose(2000 + i, 42)) for i in range(10)] + [(10, _prose(2010, 8))]
+    edited = [" ".join(f"other{k}" if k % 6 == 3 else w for k, w in enumerate(t.split())) for _, t in items]
+    texts = [f"{_prose(3000 + i, 50)} {t} {_prose(4000 + i, 50)}" for i, t in enumerate(edited + [t for _, t in items])]
+    rows = decontamination.find(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in rows) == [(i, i % 11) for i in range(22)]
+
+
 def test_known_and_random_secrets(spark):
     digest = hashlib.sha256(b"made up").hexdigest()
     draw = random.Random(4)
