@@ -80,3 +80,12 @@ def test_archives_give_back_pages_of_any_length(spark, scratch):
     ("<body><script>if (a</b) x='<p>no</p>'</script><article><p>cut in a ta</p><p>tail &am<di", "cut in a ta\ntail &am")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("outer, inner", [("article", "section"), ("div", "div"), ("div", "section")])
+def test_articles_in_linked_sections_are_whole(outer, inner):
+    paragraph = lambda s, i: f"Paragraph {s} {i} " + "of plain words " * 18
+    sections = [[paragraph(s, i) for i in range(10)] for s in range(3)]
+    body = "".join(f"<{inner}>" + "".join(f"<p>{p}<a href=x>and a link of words</a></p>" for p in ps) + f"</{inner}>" for ps in sections)
+    text = html_text.main_text(f"<body><nav><a href=x>menu</a></nav><{outer}>{body}</{outer}><footer>(c)</footer></body>")
+    assert text.split("\n") == [p + "and a link of words" for ps in sections for p in ps]

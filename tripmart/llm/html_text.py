@@ -2,8 +2,9 @@
 
 For every block element the density is its characters for each tag, adjusted for characters in links.
 An article is the block whose children have the largest sum of densities; only blocks at least as dense
-as the sparsest one between the densest block and the body are considered. Elements that are furniture by
-their tag or class (menus, adverts, forms, comments and the like) take no part.
+as the sparsest one between the densest block and the body are considered. Where that block is one section of
+several, the article is the element around them. Elements that are furniture by their tag or class (menus, adverts, forms,
+comments and the like) take no part.
 """
 
 from __future__ import annotations
@@ -136,8 +137,25 @@ def _in_order(root: _Block) -> list[_Block]:
     return out
 
 
+def _whole(block: _Block, total: dict[int, float], threshold: float) -> _Block:
+    """The outermost element in which blocks beside `block` or its parents are text of the article too; an article element is never left.
+
+    Inside an article element that is any block as dense as the threshold; elsewhere it is one of the same kind with blocks of its own.
+    """
+    above = [block]
+    while above[-1].tag not in ("article", "main") and above[-1].parent is not None:
+        above.append(above[-1].parent)
+    article = above[-1].tag in ("article", "main")
+    for inner, outer in reversed(list(zip(above, above[1:]))):
+        for b in outer.parts:
+            if (isinstance(b, _Block) and b is not inner and not b.furniture and b.density >= threshold
+                    and (article or (b.tag == inner.tag and total[id(b)] > 0))):
+                return outer
+    return block
+
+
 def _main_block(root: _Block) -> _Block:
-    """The block with the largest sum of child densities among those above the threshold of the path to the body."""
+    """The block with the largest sum of child densities among those above the threshold of the path to the body, or the article around it."""
     blocks = _in_order(root)
     for block in reversed(blocks):
         if block.parent is not None:
@@ -156,7 +174,7 @@ def _main_block(root: _Block) -> _Block:
     total = {id(b): 0.0 for b in blocks}
     for b in blocks[1:]:
         total[id(b.parent)] += b.density
-    return max((b for b in blocks if b.density >= threshold), key=lambda b: total[id(b)])
+    return _whole(max((b for b in blocks if b.density >= threshold), key=lambda b: total[id(b)]), total, threshold)
 
 
 def _text(block: _Block) -> str:
