@@ -89,3 +89,15 @@ def test_articles_in_linked_sections_are_whole(outer, inner):
     body = "".join(f"<{inner}>" + "".join(f"<p>{p}<a href=x>and a link of words</a></p>" for p in ps) + f"</{inner}>" for ps in sections)
     text = html_text.main_text(f"<body><nav><a href=x>menu</a></nav><{outer}>{body}</{outer}><footer>(c)</footer></body>")
     assert text.split("\n") == [p + "and a link of words" for ps in sections for p in ps]
+
+
+@pytest.mark.parametrize("start, end", [("<div class='content no-sidebar'>", "</div>"), ("<div class=has-sidebar><div class='post category-social'>", "</div></div>"),
+                                        ("<article class='post category-social'>", "</article>")])
+def test_wrappers_named_for_furniture_keep_the_article(start, end):
+    article = "".join(f"<p>Paragraph {i} of the article with some more words</p>" for i in range(5))
+    page = f"<body><div class=ad>Buy this</div>{start}{article}<div class=sidebar>More to read</div>{end}<div>(c) us</div></body>"
+    assert html_text.main_text(page).split("\n") == [f"Paragraph {i} of the article with some more words" for i in range(5)]
+
+
+def test_an_advert_longer_than_the_article_is_left_out():
+    assert html_text.main_text("<body><div class=ad>Buy this and that and more of it today</div><article><p>Short.</p></article></body>") == "Short."

@@ -23,7 +23,7 @@ from tripmart.llm import arrays
 FURNITURE = frozenset("aside button datalist dialog footer form head iframe input menu nav noscript object option script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in a class or id that mark furniture.
+#: Words in a class, id or role that mark furniture, except on an article, and on what holds most of the page's text.
 FURNITURE_WORDS = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
                             "disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promotion related respond share "
                             "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
@@ -39,10 +39,10 @@ _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
 class _Block:
-    __slots__ = ("tag", "parent", "parts", "tags", "links", "furniture", "chars", "link_chars", "density")
+    __slots__ = ("tag", "parent", "parts", "tags", "links", "furniture", "marked", "chars", "link_chars", "density")
 
     def __init__(self, tag: str, parent: _Block | None, furniture: bool):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+        self.tag, self.parent, self.furniture, self.marked = tag, parent, furniture, False
         self.parts: list[str | _Block] = []
         self.tags, self.links, self.chars, self.link_chars, self.density = 1, 0, 0, 0, 0.0
 
@@ -79,9 +79,10 @@ class _Page:
             self._end_implied(_ENDS.get(tag, _PARAGRAPH))
         block = self.open[-1][1]
         furniture = tag in FURNITURE or (tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
-        if attributes and not furniture:
-            furniture = any(not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in _NAMES.findall(attributes))
-        if tag in INLINE and not furniture:
+        marked = False
+        if attributes and not furniture and tag not in ("article", "main"):
+            marked = any(not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in _NAMES.findall(attributes))
+        if tag in INLINE and not furniture and not marked:
             block.tags += 1
             if tag == "br":
                 block.parts.append(" ")
@@ -90,6 +91,7 @@ class _Page:
                 self.in_link += 1
         else:
             inner = _Block(tag, block, furniture or block.furniture)
+            inner.marked = marked
             block.parts.append(inner)
             block = inner
         if tag not in VOID:
@@ -137,6 +139,28 @@ def _in_order(root: _Block) -> list[_Block]:
     return out
 
 
+def _drop_marked(root: _Block) -> None:
+    """Make marked blocks furniture, but not the wrapper of the article: one that holds over twice the plain text outside marked blocks.
+
+    Where an article or main element is outside marked blocks, the wrapper can only be inside it.
+    """
+    nearest: dict[int, _Block] = {}
+    within: dict[int, frozenset[str]] = {}
+    held: dict[int, int] = {}
+    blocks = _in_order(root)
+    for b in blocks:
+        owner = nearest[id(b)] = b if b.marked or b is root else nearest[id(b.parent)]
+        within[id(b)] = within.get(id(b.parent), frozenset()) | ({b.tag} & {"article", "main"})
+        held[id(owner)] = held.get(id(owner), 0) + b.chars - b.link_chars
+    named = next((tag for tag in ("article", "main") if any(b.tag == tag and nearest[id(b)] is root for b in blocks)), None)
+    wrapper = max((b for b in blocks if b is root or (b.marked and (named is None or named in within[id(b)]))), key=lambda b: held[id(b)])
+    if held[id(wrapper)] > 2 * held[id(root)]:
+        while wrapper is not None:
+            wrapper.marked, wrapper = False, wrapper.parent
+    for b in blocks:
+        b.furniture = b.marked or (b.parent is not None and b.parent.furniture)
+
+
 def _whole(block: _Block, total: dict[int, float], threshold: float) -> _Block:
     """The outermost element in which blocks beside `block` or its parents are text of the article too; an article element is never left.
 
@@ -156,6 +180,7 @@ def _whole(block: _Block, total: dict[int, float], threshold: float) -> _Block:
 
 def _main_block(root: _Block) -> _Block:
     """The block with the largest sum of child densities among those above the threshold of the path to the body, or the article around it."""
+    _drop_marked(root)
     blocks = _in_order(root)
     for block in reversed(blocks):
         if block.parent is not None:
