@@ -121,6 +121,17 @@ def test_copies_with_every_sixth_word_replaced_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in rows) == [(i, i % 11) for i in range(22)]
 
 
+def test_rare_keys_of_usual_length_are_found_among_names_and_paths(spark):
+    # The keys are made up for this test.
+    draw = random.Random(8)
+    keys = ["".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n)) for n in (32, 40) * 5]
+    name = lambda: draw.choice(WORDS) + draw.choice(["", "", str(draw.randrange(100))])
+    paths = ["/".join(name() for _ in range(6)) for _ in range(3000)] + ["".join(name().capitalize() for _ in range(6)) for _ in range(3000)]
+    docs = _docs(spark, [f"see {t} here" for t in keys + paths])
+    found = {r["doc_id"] for r in secret_scan.scan(docs.drop("secrets"), secret_scan.limits(docs)).where("size(secrets) > 0").collect()}
+    assert len(found & set(range(10))) >= 9 and not found - set(range(10))
+
+
 def test_known_and_random_secrets(spark):
     digest = hashlib.sha256(b"made up").hexdigest()
     draw = random.Random(4)

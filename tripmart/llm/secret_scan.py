@@ -2,9 +2,10 @@
 
 Any longer run of the base64 alphabet is a candidate. Its encoding is inferred from its characters, then three
 tests ask whether it could be random: chi-squared for a uniform alphabet, runs above and below the middle of the
-alphabet, and correlation of neighbours. Short strings pass such tests by chance, so passing is not enough: the number of
-equal characters must also be far below that of language. The evidence for this grows with length, and the share
-of false discoveries is controlled among candidates of similar length over all texts.
+alphabet, and correlation of neighbours. Short strings pass such tests by chance, so passing is not enough: the string
+must also be far more likely as random characters than as language, by its letters and by how often letter case, digits and
+marks take turns. The evidence for this grows with length, and the share of false discoveries is controlled among candidates
+of similar length over all texts.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGNED = 6
 #: Share of natural strings among those reported as random.
 FALSE_DISCOVERIES = 0.01
-#: Chance that two characters of language, in either case and with digits, are equal.
-_LANGUAGE_REPEATS = 0.06
+#: Letters of language in percent, from a to z, and the chance that the next character is of another class (lower case, upper case,
+#: digit, mark). The chance is that of names in code and of paths, where words are short.
+_LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1)
+_CHANGES = 0.3
+#: Surprise of each ASCII character within its class, in decades.
+_SURPRISE = [-math.log10(_LETTERS[ord(c.lower()) - 97] / 100) if c.isalpha() else 1.0 if c.isdigit() else math.log10(5) for c in map(chr, range(128))]
 _SPAN = "struct<start:int,end:int,kind:int,value:string>"
 
 
@@ -54,7 +59,10 @@ def _by_place(a: Column, b: Column) -> Column:
 
 
 def _evidence(value: Column) -> Column:
-    """Length class and, in half decades, how unlikely language is to repeat so few characters; null if a test of randomness fails."""
+    """Length class and, in half decades, how much likelier the string is as random characters than as language; 0 if a test of randomness fails.
+
+    Language reaches such a ratio with a chance of at most its inverse.
+    """
     n = F.length(value).cast("double")
     chars = F.transform(F.split(value, ""), lambda c: F.ascii(c))
     counts = F.transform(F.array_distinct(F.split(value, "")), lambda c: n - F.length(F.replace(value, c)))
@@ -75,9 +83,10 @@ def _evidence(value: Column) -> Column:
     product = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["a"] - mean) * (p["b"] - mean))
     serial = product / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
     random = uniform & (run_score * run_score + serial * serial <= 9.21) & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    expected = n * (n - 1) / 2 * F.when(hexadecimal, 0.16).otherwise(_LANGUAGE_REPEATS)
-    distance = F.greatest((expected - (squares - n) / 2) / (1.3 * F.sqrt(expected)), F.lit(0.0))
-    decades = distance * distance / 2 / math.log(10) + math.log10(2)
+    classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "."), "[A-Z]+", ","), "[0-9]+", ";"), "[+/_=-]+", ":")
+    changes = F.length(classes) - 1
+    surprise = total(lambda c: F.element_at(F.lit(_SURPRISE), c + 1)) - changes * math.log10(_CHANGES / 3) - (n - 1 - changes) * math.log10(1 - _CHANGES)
+    decades = F.greatest(surprise - n * F.log10(size), F.lit(0.0))
     return F.struct(F.floor(F.log2(n) * 2).cast("int").alias("length_class"), F.when(random, F.least(F.floor(2 * decades), F.lit(60))).otherwise(0).cast("int").alias("level"))
 
 
