@@ -47,6 +47,16 @@ def test_formatted_turns_read_back(spark):
     assert back[1]["trained"] == [t or "" for t in texts[1::2]] and back[2]["trained"] == ["a", "a"] and len(back[None]["turns"]) == 1
 
 
+@pytest.mark.parametrize("record", [
+    # The conversations are made up for this test.
+    '{"prompt": "a", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}',
+    '{"question": "a", "conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}',
+    '{"instruction": "a", "response": "b"}', '{"question": "a", "response": "b"}'])
+def test_records_with_fields_of_two_layouts_keep_their_turns(spark, record):
+    row = chat.turns(spark.createDataFrame([(record,)], "record string")).first()
+    assert [tuple(t) for t in row["turns"]] == [("user", "a"), ("assistant", "b")]
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("https://WWW.Example.com/en/x?q=1", "www.example.com", "/en/x", "www.example.com/en/", "allow"),
     ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),

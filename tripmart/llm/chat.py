@@ -39,10 +39,15 @@ class Layout:
     may_have: tuple[str, ...] = field(default=())
 
 
+#: Fields that may stand beside a list of turns; a question there repeats one of them.
+_BESIDE_LIST = ("system", "prompt", "instruction", "question")
+
 LAYOUTS = (
-    Layout("messages", ("messages[].content", "messages[].role"), listed=("messages", "role", "content"), may_have=("system",)),
-    Layout("conversations", ("conversations[].from", "conversations[].value"), listed=("conversations", "from", "value"), may_have=("system",)),
+    Layout("messages", ("messages[].content", "messages[].role"), listed=("messages", "role", "content"), may_have=_BESIDE_LIST),
+    Layout("conversations", ("conversations[].from", "conversations[].value"), listed=("conversations", "from", "value"), may_have=_BESIDE_LIST),
     Layout("instruction", ("instruction", "output"), (("user", ("instruction", "input")), ("assistant", ("output",))), may_have=("input", "system")),
+    Layout("instruction-response", ("instruction", "response"), (("user", ("instruction", "input")), ("assistant", ("response",))), may_have=("input", "system")),
+    Layout("question-response", ("question", "response"), (("user", ("question",)), ("assistant", ("response",))), may_have=("system",)),
     Layout("prompt-response", ("prompt", "response"), (("user", ("prompt",)), ("assistant", ("response",))), may_have=("system",)),
     Layout("prompt-completion", ("prompt", "completion"), (("user", ("prompt",)), ("assistant", ("completion",))), may_have=("system",)),
     Layout("question-answer", ("question", "answer"), (("user", ("question",)), ("assistant", ("answer",))), may_have=("system",)),
