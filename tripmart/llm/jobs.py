@@ -7,12 +7,13 @@ spans and ids.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import (byte_bpe, chat, decontamination, html_text, quality_classifier, quality_rules, secret_scan,
-                          similarity_join, url_filter, warc)
+from tripmart.llm import (byte_bpe, chat, decontamination, embedding_whitening, html_text, merkle_manifest, quality_classifier,
+                          quality_rules, sampled_shards, secret_scan, similarity_join, url_filter, warc)
 from tripmart.sources.tables import new_work_dir
 
 #: Hosts and paths that are allowed or blocked whatever else a URL contains.
@@ -102,3 +103,38 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = html_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of every usable embedding, one row for each, with the share of the variance that they explain."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = embedding_whitening.fit(vectors)
+    found = embedding_whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the manifest of all, one tree for each language, after a third of the texts were tampered with.
+
+    Tampering turns the capital letters A to Z of a text into small ones; a text without them stays as it is, and so does its proof.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = lambda text: [docs["doc_id"], docs["source"], docs["lang"], docs["n_chars"], text]
+    small = F.translate(docs["text"], string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(docs["doc_id"].cast("string")) % 3 == 0
+    rows = docs.select("doc_id", "lang", merkle_manifest.leaf(*fields(docs["text"])).alias("leaf"), F.when(tampered, merkle_manifest.leaf(*fields(small))).alias("now"))
+    found = merkle_manifest.build(rows, "lang", "doc_id", "leaf").proofs()
+    return (found.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle_manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         merkle_manifest.folded(F.coalesce("row.now", "row.leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Shard and slot of every document, so that all shards hold nearly the same number of bytes."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce(docs["text"], F.lit(""))
+    records = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key"))
+    found = sampled_shards.assign(records, records["key"], F.xxhash64(records["doc_id"]), records["size"], shards)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
