@@ -169,3 +169,23 @@ def test_trips_filed_early_or_very_late_reach_their_window(spark, scratch):
     assert IV.stored_staged(spark, scratch).count() == 4
     IV.interval_run(spark, {"yellow": feed}, lookup, scratch, "2020-01-01", "2020-02-01", services=["yellow"])
     assert IV.stored_staged(spark, scratch).count() == 4
+
+
+def test_changed_files_rerun_only_the_windows_they_touch(spark, scratch):
+    def rows(stamps, month, fare=5.0):
+        return [RW.yellow(s, s, fare=fare, filename=f"yellow_tripdata_{month}.parquet") for s in stamps]
+
+    def run(files):
+        feeds = {"yellow": spark.createDataFrame([r for rs in files for r in rs], RW.YELLOW_SCHEMA)}
+        out = IV.backfill_changes(spark, feeds, RW.payments(spark), scratch, "2020-01-01", "2020-05-01", services=["yellow"])
+        return sorted((r.window_month.month, r.rows_before, r.rows_after, r.fare_before, r.fare_after) for r in out.collect())
+
+    jan, mar = rows(["2020-01-05 10:00:00"], "2020-01"), rows(["2020-03-05 10:00:00", "2020-03-06 10:00:00"], "2020-03")
+    feb, apr = rows(["2020-01-31 10:00:00", "2020-02-05 10:00:00"], "2020-02"), rows(["2020-04-05 10:00:00"], "2020-04")
+    assert run([jan, feb, mar, apr]) == [(1, 0, 2, 0.0, 10.0), (2, 0, 1, 0.0, 5.0), (3, 0, 2, 0.0, 10.0), (4, 0, 1, 0.0, 5.0)]
+    assert run([apr, mar[::-1], feb, jan]) == []
+    # The new February file has lost its January trip and has one in April.
+    feb = rows(["2020-02-05 10:00:00", "2020-04-09 10:00:00"], "2020-02", fare=7.0)
+    assert run([jan, feb, mar, apr]) == [(1, 2, 1, 10.0, 5.0), (2, 1, 1, 5.0, 7.0), (4, 1, 2, 5.0, 12.0)]
+    assert run([jan, feb, mar, apr]) == []
+    assert sorted(r.fare_amount for r in IV.stored_staged(spark, scratch).collect()) == [5.0, 5.0, 5.0, 5.0, 7.0, 7.0]

@@ -1,8 +1,7 @@
-"""Stored-table changes: replace, merge, delete-insert, widen and swap recovery."""
+"""Stored-table changes: replace, merge, delete-insert, widen, and runs that stop."""
 
 from __future__ import annotations
 
-import json
 import os
 
 import pytest
@@ -66,11 +65,13 @@ def test_delete_insert_keeps_null_keys_and_repeats(spark, scratch):
                                          ("b", "p1", 4)], key=_key)
 
 
-def test_partition_emptied_by_change_is_dropped(spark, scratch):
+def test_partition_emptied_by_change_holds_no_rows(spark, scratch):
     path = f"{scratch}/t"
     seed(spark, path, [("a", "p1", 1), ("b", "p2", 2)])
     TB.merge_by_key(spark, path, spark.createDataFrame([("a", "p2", 9)], SCHEMA), ["k"], ["part"])
-    assert not any("part=p1" in f for f in files_of(path))
+    assert spark.read.parquet(f"{path}/part=p1").count() == 0 and table(spark, path) == [("a", "p2", 9), ("b", "p2", 2)]
+    TB.merge_by_key(spark, path, spark.createDataFrame([("b", "p1", 3)], SCHEMA), ["k"], ["part"])
+    assert table(spark, path) == [("a", "p2", 9), ("b", "p1", 3)]
 
 
 def test_new_columns_widen_the_table(spark, scratch):
@@ -82,18 +83,24 @@ def test_new_columns_widen_the_table(spark, scratch):
     assert sorted(tuple(r) for r in df.select("a", "b", "c").collect()) == [(1, "x", None), (2, None, 5.5)]
 
 
-def test_stopped_swap_is_finished_on_next_read(spark, scratch):
+def test_stopped_rewrite_leaves_the_table_and_can_be_repeated(spark, scratch):
     path = f"{scratch}/t"
-    seed(spark, path, [("a", "p1", 1), ("c", "p2", 3)])
-    new = spark.createDataFrame([("a", "p1", 5)], SCHEMA)
-    pending = TB.stage_partitions(spark, path, new, ["part"], [{"part": "p1"}])
-    assert os.path.exists(f"{path}/{TB.PENDING}")
-    # The stop happened here; the old partition is still readable as it was.
-    assert json.load(open(f"{path}/{TB.PENDING}"))["partitions"] == ["part=p1"]
-    assert table(spark, path) == [("a", "p1", 5), ("c", "p2", 3)]
-    assert not os.path.exists(f"{path}/{TB.PENDING}")
-    pending.commit()
-    assert table(spark, path) == [("a", "p1", 5), ("c", "p2", 3)]
+    seed(spark, path, [("a", "p1", 1), ("b", "p1", 2), ("c", "p2", 3)])
+    change = lambda v: TB.read_table(spark, path).where("part = 'p1'").withColumn("v", v).select("k", "v", "part")
+    # The run stops at its last row, after other rows were written.
+    broken = change(F.when(F.col("k") == "b", F.raise_error(F.lit("stopped"))).otherwise(7).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        TB.rewrite_partitions(spark, path, broken, ["part"], [{"part": "p1"}])
+    assert table(spark, path) == [("a", "p1", 1), ("b", "p1", 2), ("c", "p2", 3)]
+    TB.rewrite_partitions(spark, path, change(F.col("v") + 10), ["part"], [{"part": "p1"}])
+    assert table(spark, path) == [("a", "p1", 11), ("b", "p1", 12), ("c", "p2", 3)]
+
+
+def test_table_moved_aside_by_a_stopped_replacement_comes_back(spark, scratch):
+    path = f"{scratch}/t"
+    seed(spark, path, [("a", "p1", 1)])
+    os.rename(path, f"{path}.__old-1")
+    assert TB.table_exists(spark, path) and table(spark, path) == [("a", "p1", 1)]
 
 
 def test_replace_table_validation_failure_keeps_old_table(spark, scratch):

@@ -90,6 +90,15 @@ def concat_batches(frames: Sequence[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def few_files(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows arranged for a write partitioned by a column: few files for each partition.
+
+    Spark brings a partition's rows together, joins small partitions in one
+    task and splits a large one by its measured size, without a sample.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def preview(df: DataFrame, n: int, order: Sequence[str | Column] | None = None) -> DataFrame:
     """First ``n`` rows, ordered first when an order is given; ``n = 0`` keeps the schema only."""
     if order:

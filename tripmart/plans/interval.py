@@ -10,7 +10,7 @@ Stored tables (all under one destination folder):
                     rewrites only the days its window covers;
 * ``trips_report``  daily report, partitioned by month (a day's report is a
                     handful of rows), rewriting only the months a window touches;
-* ``checks``        results of the run's data checks.
+* ``checks``        results of the data checks of each window's latest run.
 
 Every dedup key holds its pickup time, so windows never share a duplicate,
 and running windows in any order, or again, gives the same tables.
@@ -19,9 +19,11 @@ and running windows in any order, or again, gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ from tripmart.operators import relational as R
 from tripmart.sources import tables as TB
 
 DEFAULT_SERVICES = ("green", "yellow")
+#: Windows of a backfill that run at the same time.
+WINDOWS_AT_ONCE = 6
 
 STAGED_SCHEMA = ("pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_location_id bigint, "
                  "dropoff_location_id bigint, fare_amount double, taxi_type string, payment_type_name string, "
@@ -170,17 +174,17 @@ def check_months_present(spark: SparkSession, raw_path: str, services: Sequence[
 
 
 def landed_files(spark: SparkSession, feeds: dict[str, DataFrame] | str, services: Sequence[str]) -> dict[str, dict[str, str]]:
-    """Months for which each service has a file, with a mark that changes when a landed file does.
+    """Months for which each service has a file, with a stamp that changes when a landed file is written anew.
 
-    Reads file names only: a folder listing, or the name column of the given rows.
+    Reads file names only: a folder listing, or the name column of the given rows (whose stamps are empty).
     """
     out: dict[str, dict[str, str]] = {}
     if isinstance(feeds, str):
         fs = TB.Storage(spark, feeds)
-        listed = [(f.getPath().getName(), f.getModificationTime()) for f in fs.fs.listStatus(fs.p(feeds))]
+        listed = [(f.getPath().getName(), f"{f.getLen()}-{f.getModificationTime()}") for f in fs.fs.listStatus(fs.p(feeds))]
         for svc in services:
-            names = [(re.fullmatch(rf"{re.escape(svc)}_tripdata_(\d{{4}}-\d{{2}})\.parquet", name), at) for name, at in listed]
-            out[svc] = {m[1]: str(at) for m, at in names if m}
+            names = [(re.fullmatch(rf"{re.escape(svc)}_tripdata_(\d{{4}}-\d{{2}})\.parquet", name), stamp) for name, stamp in listed]
+            out[svc] = {m[1]: stamp for m, stamp in names if m}
         return out
     for svc in services:
         if svc not in feeds:
@@ -190,6 +194,38 @@ def landed_files(spark: SparkSession, feeds: dict[str, DataFrame] | str, service
     return out
 
 
+def file_contents(spark: SparkSession, feeds: dict[str, DataFrame] | str, services: Sequence[str],
+                  known: dict[str, dict[str, dict]] | None = None) -> dict[str, dict[str, dict]]:
+    """For every monthly file: its stamp, a mark of its rows, and the months in which it has pickups.
+
+    The mark is the same for the same rows in any order. One scan covers all
+    files of a service; a landed file whose stamp is in ``known`` isn't read.
+    """
+    known, out = known or {}, {}
+    for svc, files in landed_files(spark, feeds, services).items():
+        same = {m: old for m, old in known.get(svc, {}).items() if files.get(m) and old["stamp"] == files[m]}
+        new = [m for m in files if m not in same]
+        out[svc] = same
+        if not new:
+            continue
+        if isinstance(feeds, str):
+            rows = spark.read.parquet(*(f"{feeds.rstrip('/')}/{svc}_tripdata_{m}.parquet" for m in new)).withColumn("filename", F.col("_metadata.file_name"))
+        else:
+            rows = feeds[svc]
+        row = F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns if c != "filename"))
+        pickup = F.date_format(S.INGEST_SOURCE_COLUMNS[svc]["pickup_datetime"], "yyyy-MM")
+        counted = (rows.select(C.file_period("filename", "month").alias("file"), pickup.alias("month"), row.alias("row"))
+                   .groupBy("file", "month").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("row").alias("mixed"), F.sum(F.shiftright("row", 24)).alias("total")))
+        found: dict[str, list] = {m: [] for m in new}
+        for r in counted.collect():
+            if r["file"] in found:
+                found[r["file"]].append([r["month"] or "", r["n"], r["mixed"], r["total"]])
+        for m, parts in found.items():
+            mark = hashlib.sha256(json.dumps(sorted(parts)).encode()).hexdigest()
+            out[svc][m] = {"stamp": files[m], "mark": mark, "months": sorted(part[0] for part in parts if part[0])}
+    return out
+
+
 def require_months(landed: dict[str, dict[str, str]], months: Sequence[str]) -> None:
     """Fail when a service has no file for one of ``months``."""
     missing = [f"{svc} {m}" for svc, have in landed.items() for m in months if m not in have]
@@ -198,7 +234,7 @@ def require_months(landed: dict[str, dict[str, str]], months: Sequence[str]) ->
 
 
 def ingest_trips(spark: SparkSession, feeds: dict[str, DataFrame] | str, raw_path: str, start, end,
-                 services: Sequence[str] = DEFAULT_SERVICES, window: bool = False) -> DataFrame:
+                 services: Sequence[str] = DEFAULT_SERVICES, window: bool = False, landed: dict[str, dict] | None = None) -> DataFrame:
     """Replace the raw ingestion table with the files of the months touching the range.
 
     ``feeds`` is either each service's raw rows (carrying ``filename``) or
@@ -208,10 +244,11 @@ def ingest_trips(spark: SparkSession, feeds: dict[str, DataFrame] | str, raw_pat
     picked up inside it from every file there is, however early or late they
     were filed; the bounds reach the scan, which skips the rest. A missing
     month of the range fails the run before the stored table changes.
+    ``landed`` passes on the months that have files, if they are known.
     """
     if window:
         months = months_touching_window(start, end)
-        landed = landed_files(spark, feeds, services)
+        landed = landed or landed_files(spark, feeds, services)
         require_months(landed, months)
         every = sorted({m for have in landed.values() for m in have})
         if isinstance(feeds, str):
@@ -291,8 +328,7 @@ def _months(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
 
 
 def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, start, end,
-                   partition_col: str, granularity: str = "timestamp", stop_before_swap: bool = False,
-                   small_partitions: bool = False, partition_grain: str = "day"):
+                   partition_col: str, granularity: str = "timestamp", partition_grain: str = "day") -> None:
     """Delete the half-open window ``[start, end)`` of a date-partitioned table and insert ``batch``.
 
     The table is partitioned by the day (``partition_grain="day"``) or the
@@ -300,8 +336,7 @@ def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, s
     Only the partitions the window covers are rewritten; their stored rows
     outside the window (and NULL keys) stay. A batch row outside the window
     fails the run; an empty batch empties the window. At date granularity
-    the bounds must fall at midnight. Returns the pending swap when asked to
-    stop before it (used to exercise recovery), else None.
+    the bounds must fall at midnight.
     """
     s, e = _to_datetime(start), _to_datetime(end)
     if granularity == "date" and (s.time() != dt.time(0) or e.time() != dt.time(0)):
@@ -310,7 +345,7 @@ def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, s
     if granularity == "date":
         lo, hi = R.as_literal(s.date(), "date"), R.as_literal(e.date(), "date")
     # A batch row outside the window fails the write itself, before any
-    # swap, without a separate pass over the batch.
+    # stored partition changes, without a separate pass over the batch.
     outside = F.col(col).isNull() | (F.col(col) < lo) | (F.col(col) >= hi)
     guard = F.when(outside, F.raise_error(F.lit(f"batch holds rows with {col} outside [{s}, {e})")))
     batch = batch.where(guard.isNull())
@@ -318,30 +353,13 @@ def replace_window(spark: SparkSession, path: str, batch: DataFrame, col: str, s
         raise ValueError(f"unknown partition grain {partition_grain!r}")
     parts = _days(s, e) if partition_grain == "day" else _months(s, e)
     touched = [{partition_col: d.isoformat()} for d in parts]
-    stored = TB.stored_rows(spark, path)
+    stored = TB.partition_rows(spark, path, touched)
     if stored is not None:
-        in_days = stored.where(F.col(partition_col).isin(*parts)) if parts else stored.limit(0)
-        keep = in_days.where(F.col(col).isNull() | (F.col(col) < lo) | (F.col(col) >= hi))
+        keep = stored.where(F.col(col).isNull() | (F.col(col) < lo) | (F.col(col) >= hi))
         new_content = keep.unionByName(batch.select(*keep.columns))
     else:
         new_content = batch
-    if small_partitions:
-        new_content = new_content.repartition(partition_col)
-    else:
-        # Few files per day: range-partition on the day and the row's own
-        # time, so a busy day is still split across several tasks.
-        new_content = new_content.repartitionByRange(partition_col, col)
-    pending = TB.stage_partitions(spark, path, new_content, [partition_col], touched)
-    if stop_before_swap:
-        return pending
-    pending.commit()
-    return None
-
-
-def _day_range(partition_col: str, s: dt.datetime, e: dt.datetime):
-    """Predicate on a day partition column covering the window, so scans prune to its days."""
-    last = (e - dt.timedelta(microseconds=1)).date()
-    return F.col(partition_col).between(F.lit(s.date()), F.lit(last))
+    TB.rewrite_partitions(spark, path, R.few_files(new_content, partition_col), [partition_col], touched)
 
 
 def check_payment_lookup(lookup: DataFrame) -> None:
@@ -353,38 +371,30 @@ def check_payment_lookup(lookup: DataFrame) -> None:
         raise ValueError(f"payment lookup: {', '.join(found)}")
 
 
-def _write_checks(spark: SparkSession, path: str, checks: DataFrame) -> None:
-    TB.append_rows(checks, path)
+def _require_midnights(s: dt.datetime, e: dt.datetime) -> None:
+    if s.time() != dt.time(0) or e.time() != dt.time(0):
+        raise ValueError("report windows must start and end at midnight")
 
 
-def interval_run(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str,
-                 start, end, services: Sequence[str] = DEFAULT_SERVICES,
-                 stop_before_report_swap: bool = False) -> DataFrame:
-    """One run for the half-open window ``[start, end)``; returns the stored daily report.
+def load_payment_lookup(spark: SparkSession, seed: DataFrame, dst: str) -> DataFrame:
+    """Check the payment seed, replace the stored lookup with it and read that back."""
+    check_payment_lookup(seed)
+    TB.replace_table(spark, seed, f"{dst}/payment_lookup")
+    return TB.read_table(spark, f"{dst}/payment_lookup")
 
-    Steps: ingest the months touching the window (replacing the raw table),
-    load the payment seed, restage the window, rebuild the window's report
-    days, then record the checks. The report is rebuilt per whole day, so
-    both bounds must be midnights.
-    """
-    s, e = _to_datetime(start), _to_datetime(end)
-    if s.time() != dt.time(0) or e.time() != dt.time(0):
-        raise ValueError("report windows must start and end at midnight")
-    raw = ingest_trips(spark, feeds, f"{dst}/raw_trips", s, e, services, window=True)
-    check_payment_lookup(payment_seed)
-    TB.replace_table(spark, payment_seed, f"{dst}/payment_lookup")
-    lookup = spark.read.parquet(f"{dst}/payment_lookup")
+
+def restage_window(spark: SparkSession, raw: DataFrame, lookup: DataFrame, dst: str, s: dt.datetime, e: dt.datetime) -> None:
+    """Replace the window's staged rows with those of the ingested trips."""
     staged = stage_interval(raw, lookup, s, e).withColumn("pickup_date", C.calendar_date("pickup_datetime"))
     replace_window(spark, f"{dst}/staged_trips", staged, "pickup_datetime", s, e, "pickup_date")
-    stored_staged = TB.read_table(spark, f"{dst}/staged_trips", schema=STAGED_SCHEMA).where(
-        _day_range("pickup_date", s, e))
-    window_rows = R.in_window(stored_staged, "pickup_datetime", s, e)
+
+
+def rebuild_report(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime) -> None:
+    """Replace the window's report days from its staged rows, then record the checks."""
+    stored = TB.partition_rows(spark, f"{dst}/staged_trips", [{"pickup_date": d.isoformat()} for d in _days(s, e)])
+    window_rows = R.in_window(spark.createDataFrame([], STAGED_SCHEMA) if stored is None else stored, "pickup_datetime", s, e)
     report = daily_trips_report(window_rows).withColumn("report_month", F.trunc("trip_date", "month"))
-    pending = replace_window(spark, f"{dst}/trips_report", report, "trip_date", s.date(), e.date(),
-                             "report_month", granularity="date", stop_before_swap=stop_before_report_swap,
-                             small_partitions=True, partition_grain="month")
-    if pending is not None:
-        return None
+    replace_window(spark, f"{dst}/trips_report", report, "trip_date", s.date(), e.date(), "report_month", granularity="date", partition_grain="month")
     checks = R.concat_batches([
         Q.summarize("staged_trips", "not_null", "pickup_datetime", Q.check_not_null(window_rows, "pickup_datetime")),
         Q.summarize_scalar("staged_trips", "not_empty", "*", window_rows.agg(F.count(F.lit(1)).alias("n")),
@@ -392,9 +402,27 @@ def interval_run(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment
         Q.summarize("trips_report", "non_negative", "trip_count",
                     Q.check_non_negative(TB.read_table(spark, f"{dst}/trips_report", schema=REPORT_SCHEMA)
                                          .where(F.col("report_month").isin(*_months(s, e))), "trip_count")),
-    ]).withColumn("window_start", F.lit(s.isoformat())).withColumn("window_end", F.lit(e.isoformat()))
-    _write_checks(spark, f"{dst}/checks", checks)
-    _mark_done(spark, dst, s, e, landed_files(spark, feeds, services))
+    ])
+    checks.coalesce(1).write.mode("overwrite").parquet(f"{dst}/checks/window_start={s:%Y-%m-%d}/window_end={e:%Y-%m-%d}")
+
+
+def interval_run(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str,
+                 start, end, services: Sequence[str] = DEFAULT_SERVICES) -> DataFrame:
+    """One run for the half-open window ``[start, end)``; returns the stored daily report.
+
+    Steps: load the payment seed, ingest the trips of the window (replacing
+    the raw table), restage the window, rebuild the window's report days,
+    then record the checks. The report is rebuilt per whole day, so both
+    bounds must be midnights.
+    """
+    s, e = _to_datetime(start), _to_datetime(end)
+    _require_midnights(s, e)
+    landed = landed_files(spark, feeds, services)
+    require_months(landed, months_touching_window(s, e))
+    lookup = load_payment_lookup(spark, payment_seed, dst)
+    raw = ingest_trips(spark, feeds, f"{dst}/raw_trips", s, e, services, window=True, landed=landed)
+    restage_window(spark, raw, lookup, dst, s, e)
+    rebuild_report(spark, dst, s, e)
     return stored_report(spark, dst)
 
 
@@ -410,14 +438,15 @@ def _run_log(dst: str, s: dt.datetime, e: dt.datetime) -> str:
     return f"{dst}/_runs/{s:%Y%m%dT%H%M%S}_{e:%Y%m%dT%H%M%S}.json"
 
 
-def _mark_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime, landed: dict[str, dict[str, str]]) -> None:
-    TB.Storage(spark, dst).write_text(_run_log(dst, s, e), json.dumps({"start": s.isoformat(), "end": e.isoformat(), "files": landed}))
+def _stored_json(spark: SparkSession, path: str) -> dict:
+    fs = TB.Storage(spark, path)
+    return json.loads(fs.read_text(path)) if fs.exists(path) else {}
 
 
-def window_done(spark: SparkSession, dst: str, s: dt.datetime, e: dt.datetime, landed: dict[str, dict[str, str]]) -> bool:
-    """Whether the window was finished for the same services and files."""
-    fs = TB.Storage(spark, dst)
-    return fs.exists(_run_log(dst, s, e)) and json.loads(fs.read_text(_run_log(dst, s, e))).get("files") == landed
+def files_of_window(contents: dict[str, dict[str, dict]], s: dt.datetime, e: dt.datetime) -> dict[str, dict[str, str]]:
+    """Marks of the files of each service that have a pickup in a month of the window."""
+    months = set(months_touching_window(s, e))
+    return {svc: {m: f["mark"] for m, f in sorted(files.items()) if months & set(f["months"])} for svc, files in contents.items()}
 
 
 def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -434,22 +463,70 @@ def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
 
 def backfill(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str, start, end,
              services: Sequence[str] = DEFAULT_SERVICES, resume: bool = True,
-             windows: Sequence[tuple[dt.datetime, dt.datetime]] | None = None) -> None:
-    """Run ``[start, end)`` as consecutive calendar-month windows.
+             windows: Sequence[tuple[dt.datetime, dt.datetime]] | None = None) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Run ``[start, end)`` as consecutive calendar-month windows; returns the windows that were run.
 
     Each window takes its rows from every file, so a trip lands in its
-    pickup's window whenever it was filed. With ``resume``, windows already
-    recorded as finished for the same services and files are skipped; any
-    half-swapped table is completed first.
+    pickup's window whenever it was filed. With ``resume``, a window is
+    skipped if it was finished for the same services and the same content of
+    all files with pickups in it. So a new or changed file re-runs the windows
+    that it touches now or touched before, and no others.
+
+    The trips of all these windows are ingested once. Windows of different
+    months share no partition, so several are run at the same time.
     """
-    for path in ("raw_trips", "staged_trips", "trips_report"):
-        if TB.table_exists(spark, f"{dst}/{path}"):
-            TB.recover(spark, f"{dst}/{path}")
-    landed = landed_files(spark, feeds, services)
-    for s, e in (windows or month_windows(start, end)):
-        if resume and window_done(spark, dst, s, e, landed):
-            continue
-        interval_run(spark, feeds, payment_seed, dst, s, e, services)
+    wanted = list(windows or month_windows(start, end))
+    pending = pending_windows(spark, feeds, dst, wanted, services, resume)
+    if not pending:
+        return []
+    landed = {svc: dict.fromkeys(files) for svc, files in _stored_json(spark, f"{dst}/_runs/files.json").items() if svc in services}
+    require_months(landed, sorted({m for s, e in wanted for m in months_touching_window(s, e)}))
+    lookup = load_payment_lookup(spark, payment_seed, dst)
+    first, last = min(s for s, _, _ in pending), max(e for _, e, _ in pending)
+    raw = ingest_trips(spark, feeds, f"{dst}/raw_trips", first, last, services, window=True, landed=landed)
+
+    def run(window: tuple[dt.datetime, dt.datetime, dict]) -> None:
+        s, e, files = window
+        restage_window(spark, raw, lookup, dst, s, e)
+        rebuild_report(spark, dst, s, e)
+        TB.Storage(spark, dst).write_text(_run_log(dst, s, e), json.dumps(files))
+
+    months = [m for s, e, _ in pending for m in months_touching_window(s, e)]
+    with ThreadPoolExecutor(WINDOWS_AT_ONCE if len(months) == len(set(months)) else 1) as pool:
+        list(pool.map(run, pending))
+    return [(s, e) for s, e, _ in pending]
+
+
+def pending_windows(spark: SparkSession, feeds: dict[str, DataFrame] | str, dst: str, windows: Sequence[tuple[dt.datetime, dt.datetime]],
+                    services: Sequence[str] = DEFAULT_SERVICES, resume: bool = True) -> list[tuple[dt.datetime, dt.datetime, dict]]:
+    """Windows that aren't finished for the files as they are now, with the marks of their files.
+
+    What is known of the files is stored beside the windows, so that landed files are read once.
+    """
+    path = f"{dst}/_runs/files.json"
+    known = _stored_json(spark, path)
+    contents = file_contents(spark, feeds, services, known)
+    TB.Storage(spark, dst).write_text(path, json.dumps({**known, **contents}))
+    judged = [(s, e, files_of_window(contents, s, e)) for s, e in windows]
+    for s, e, _ in judged:
+        _require_midnights(s, e)
+    return [(s, e, files) for s, e, files in judged if not (resume and _stored_json(spark, _run_log(dst, s, e)) == files)]
+
+
+def _window_totals(spark: SparkSession, dst: str, suffix: str) -> DataFrame:
+    staged = stored_staged(spark, dst).select(F.trunc(F.to_date("pickup_datetime"), "month").alias("window_month"), F.col("fare_amount").cast("decimal(28,10)").alias("fare"))
+    return staged.groupBy("window_month").agg(F.count(F.lit(1)).alias(f"rows_{suffix}"), F.coalesce(F.sum("fare").cast("double"), F.lit(0.0)).alias(f"fare_{suffix}"))
+
+
+def backfill_changes(spark: SparkSession, feeds: dict[str, DataFrame] | str, payment_seed: DataFrame, dst: str, start, end,
+                     services: Sequence[str] = DEFAULT_SERVICES) -> DataFrame:
+    """Backfill again after files arrived anew; one row for each calendar month that was run, with its staged trips and fares before and after."""
+    before = _window_totals(spark, dst, "before").checkpoint()
+    ran = backfill(spark, feeds, payment_seed, dst, start, end, services)
+    months = spark.createDataFrame([(s.date().replace(day=1),) for s, _ in ran], "window_month date")
+    out = months.join(before, "window_month", "left").join(_window_totals(spark, dst, "after"), "window_month", "left")
+    zero = {"rows_before": 0, "rows_after": 0, "fare_before": 0.0, "fare_after": 0.0}
+    return out.select("window_month", *(F.coalesce(c, F.lit(z)).alias(c) for c, z in zero.items()))
 
 
 def read_month_files(spark: SparkSession, root: str, start, end, services: Sequence[str] = DEFAULT_SERVICES,

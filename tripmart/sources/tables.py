@@ -1,22 +1,13 @@
 """Stored tables on plain Parquet folders: replace, append, widen, and rewrite
 only the partitions a change touches.
 
-Parquet has no MERGE or DELETE, so every keyed or windowed change is done the
-same way:
-
-1. compute the new content of the touched partitions (old rows that survive
-   plus the batch) and write it to a staging folder beside the table;
-2. write a small ``_pending`` marker naming the staging folder and the
-   touched partitions;
-3. swap: move each touched partition aside, move its staged copy in, and
-   finally delete the old copies and the marker.
-
-Old data stays on disk until step 3 ends. If a run stops anywhere in step 3,
-the next change to the table (or ``recover``) rolls the swap forward from the
-marker, because the staged data was complete before the marker was written;
-the stopped run's own folders are then left in place, hidden from readers,
-since nothing an earlier run wrote is deleted. A stop before the marker
-leaves the table untouched. Readers always see whole partitions.
+Parquet has no MERGE or DELETE, so a keyed or windowed change computes the new
+content of the touched partitions (old rows that survive plus the batch) and
+Spark overwrites exactly these partitions. Spark writes all of the new content
+before it takes any old file away, so the content may come from the table
+itself, and a run that stops earlier leaves the table as it was. A run that
+stops while Spark puts the partitions in place is repeated as a whole, like
+every job here, and gives the same table.
 
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works on local disk, HDFS and object stores.
@@ -24,7 +15,6 @@ works on local disk, HDFS and object stores.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -34,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import relational as R
 
-PENDING = "_pending"
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -106,6 +95,12 @@ class Storage:
         finally:
             reader.close()
 
+    def data_files(self, folder: str) -> set[str]:
+        """Names of the data files in a folder; none if there is no such folder."""
+        if not self.exists(folder):
+            return set()
+        return {s.getPath().getName() for s in self.fs.listStatus(self.p(folder)) if s.getPath().getName()[0] not in "._"}
+
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
@@ -144,10 +139,11 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: S
     The new data is written beside the table first, so ``df`` may read the
     table it replaces, and a stop mid-write leaves the old table whole.
     ``validate`` sees the written copy before the swap; if it raises, the
-    copy is removed and the stored table stays as it was.
+    copy is removed and the stored table stays as it was. After a stop between
+    the two moves of the swap, the next use of the table puts the old one back.
     """
     fs = Storage(spark, path)
-    recover(spark, path)
+    _restore(fs, path)
     staging = f"{path}.__staging-{uuid.uuid4().hex}"
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -168,6 +164,17 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: S
         fs.delete(old)
 
 
+def _restore(fs: Storage, path: str) -> None:
+    """Put back a table that a stopped replacement had moved aside."""
+    if fs.exists(path):
+        return
+    name = fs.p(path).getName()
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    aside = [d for d in fs.list_dirs(parent) if d.startswith(f"{name}.__old-")]
+    if aside:
+        fs.rename(f"{parent}/{aside[0]}", path)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Insert rows without touching existing ones."""
     writer = df.write.mode("append")
@@ -177,12 +184,12 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schema=None) -> DataFrame:
-    """A stored table, after finishing any swap a stopped run left behind.
+    """A stored table.
 
     With ``schema`` (columns and partition columns), a table that holds no
     rows yet reads as empty instead of failing to infer its columns.
     """
-    recover(spark, path)
+    _restore(Storage(spark, path), path)
     reader = spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
@@ -194,7 +201,9 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schem
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return Storage(spark, path).exists(path)
+    fs = Storage(spark, path)
+    _restore(fs, path)
+    return fs.exists(path)
 
 
 def stored_rows(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -234,7 +243,7 @@ def append_new_columns(spark: SparkSession, path: str, batch: DataFrame,
     append_rows(batch.select(*cols), path, partition_by)
 
 
-# ---------------------------------------------------------------- partition swap
+# ---------------------------------------------------------------- partitions
 
 
 def _partition_dir(spec: dict[str, str | None]) -> str:
@@ -249,95 +258,32 @@ def _literal_spec(row, cols: Sequence[str]) -> dict[str, str | None]:
     return out
 
 
-def recover(spark: SparkSession, path: str) -> None:
-    """Finish a partition swap that a stopped run left half done.
-
-    Only the renames are completed. The stopped run's staging and trash
-    folders (hidden from readers by their leading underscore) and its marker,
-    renamed to ``_finished-…``, are left in place: nothing an earlier run
-    wrote is deleted.
-    """
+def partition_rows(spark: SparkSession, path: str, parts: Iterable[dict[str, str | None]]) -> DataFrame | None:
+    """The stored rows of some partitions, or None if none of them exists. No other partition is listed."""
     fs = Storage(spark, path)
-    marker = f"{path}/{PENDING}"
-    if not fs.exists(marker):
-        return
-    state = json.loads(fs.read_text(marker))
-    _apply_swap(fs, path, state)
-    fs.rename(marker, f"{path}/_finished-{state['staging'].rsplit('-', 1)[-1]}")
-
-
-def _apply_swap(fs: Storage, path: str, state: dict) -> None:
-    """Move staged partitions in and old ones aside; safe to repeat after a stop at any point."""
-    staging, trash = state["staging"], state["trash"]
-    staged = set(state["staged"])
-    for part in state["partitions"]:
-        target, new, old = f"{path}/{part}", f"{staging}/{part}", f"{trash}/{part}"
-        if part in staged:
-            if fs.exists(new):
-                if fs.exists(target):
-                    fs.rename(target, old)
-                fs.rename(new, target)
-        elif fs.exists(target) and not fs.exists(old):
-            # The partition has no rows any more: move it aside.
-            fs.rename(target, old)
-
-
-def _finish_swap(fs: Storage, path: str, state: dict) -> None:
-    """Complete this run's own swap and remove the folders this run made."""
-    if not fs.exists(f"{path}/{PENDING}"):
-        return
-    _apply_swap(fs, path, state)
-    fs.delete(f"{path}/{PENDING}")
-    fs.delete(state["staging"])
-    fs.delete(state["trash"])
-
-
-def _list_partitions(fs: Storage, root: str, depth: int) -> list[str]:
-    found = [""]
-    for _ in range(depth):
-        found = [f"{p}/{d}" if p else d for p in found for d in fs.list_dirs(f"{root}/{p}" if p else root)
-                 if "=" in d]
-    return found
+    _restore(fs, path)
+    folders = [f"{path}/{part}" for part in sorted({_partition_dir(p) for p in parts})]
+    folders = [folder for folder in folders if fs.data_files(folder)]
+    return spark.read.option("basePath", path).parquet(*folders) if folders else None
 
 
-class PendingSwap:
-    """Staged partitions of one change, ready to be swapped into the table."""
-
-    def __init__(self, spark: SparkSession, path: str, state: dict):
-        self.spark, self.path, self.state = spark, path, state
-
-    def commit(self) -> None:
-        _finish_swap(Storage(self.spark, self.path), self.path, self.state)
-
-
-def stage_partitions(spark: SparkSession, path: str, new_content: DataFrame, partition_cols: Sequence[str],
-                     touched: Iterable[dict[str, str | None]]) -> PendingSwap:
-    """Write the full new content of the ``touched`` partitions beside the table and mark the swap.
+def rewrite_partitions(spark: SparkSession, path: str, new_content: DataFrame, partition_cols: Sequence[str],
+                       touched: Iterable[dict[str, str | None]]) -> None:
+    """Replace exactly the ``touched`` partitions with ``new_content``; others keep their files.
 
     ``new_content`` must hold every row those partitions should contain
-    afterwards and no row of any other partition.
+    afterwards and no row of any other partition. A partition that has no
+    rows any more is overwritten with an empty file.
     """
     fs = Storage(spark, path)
-    recover(spark, path)
-    run = uuid.uuid4().hex
-    staging = f"{path}/_staging-{run}"
-    trash = f"{path}/_trash-{run}"
-    new_content.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    state = {
-        "staging": staging,
-        "trash": trash,
-        "partitions": sorted({_partition_dir(t) for t in touched}),
-        "staged": _list_partitions(fs, staging, len(partition_cols)),
-    }
-    fs.mkdirs(path)
-    fs.write_text(f"{path}/{PENDING}", json.dumps(state))
-    return PendingSwap(spark, path, state)
-
-
-def rewrite_partitions(spark: SparkSession, path: str, new_content: DataFrame, partition_cols: Sequence[str],
-                       touched: Iterable[dict[str, str | None]]) -> None:
-    """Replace exactly the ``touched`` partitions with ``new_content``; others keep their files."""
-    stage_partitions(spark, path, new_content, partition_cols, touched).commit()
+    parts = [f"{path}/{part}" for part in sorted({_partition_dir(t) for t in touched})]
+    before = {part: fs.data_files(part) for part in parts}
+    writer = new_content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_cols).parquet(path)
+    for part in parts:
+        if before[part] and fs.data_files(part) == before[part]:
+            empty = spark.createDataFrame([], new_content.drop(*partition_cols).schema)
+            empty.write.mode("overwrite").parquet(part)
 
 
 def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> list[dict[str, str | None]]:
