@@ -119,9 +119,12 @@ CONTRACT_FINDINGS = T.StructType([
 ])
 
 
-def enforce_contract(df: DataFrame, contract: T.StructType) -> DataFrame:
-    """``df`` unchanged when it matches the contract; otherwise an error listing every finding."""
-    findings = check_contract(df, contract)
+def enforce_contract(df: DataFrame, contract: T.StructType, allow_extra: bool = False) -> DataFrame:
+    """``df`` unchanged when it matches the contract; otherwise an error listing every finding.
+
+    With ``allow_extra``, columns beyond the contract are no findings.
+    """
+    findings = [f for f in check_contract(df, contract) if not (allow_extra and f[1] == "extra")]
     if findings:
         raise ValueError(f"table does not match its contract: {findings}")
     return df

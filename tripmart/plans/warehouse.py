@@ -15,11 +15,26 @@ from tripmart.functions import columns as C
 from tripmart.operators import relational as R
 
 
-def stage_yellow(raw: DataFrame, window: tuple | None = None) -> DataFrame:
+#: Columns of the taxi feeds that staging knows, or whose names the fact needs, in small letters.
+_KNOWN = {c.lower() for c in (*S.YELLOW_CSV_TYPES, *S.PICKUP_COLUMN.values(), *S.DROPOFF_COLUMN.values(), *S.STAGED_GREEN_COLUMNS, *S.FACT_COLUMNS, "filename")}
+
+
+def added_columns(raw: DataFrame) -> list[str]:
+    """Columns that a taxi feed has gained and no declaration names."""
+    return [c for c in raw.columns if c.lower() not in _KNOWN]
+
+
+def _beyond(df: DataFrame, declared: list[str]) -> list[str]:
+    return [c for c in df.columns if c not in declared and c != "pickup_month"]
+
+
+def stage_yellow(raw: DataFrame, window: tuple | None = None, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type and rename the raw yellow feed; drop records without a vendor.
 
     Every conversion is strict: a value that cannot be converted fails the
     job. ``window`` optionally keeps pickups in a half-open ``(start, end)``.
+    ``keep`` names extra raw columns to carry along unchanged; the later
+    steps pass such columns on.
     """
     df = R.drop_null_keys(raw, "VendorID")
     if window is not None:
@@ -36,10 +51,11 @@ def stage_yellow(raw: DataFrame, window: tuple | None = None) -> DataFrame:
         C.money("trip_distance").alias("trip_distance"),
         *[C.money(m).alias(m) for m in S.YELLOW_MONEY],
         C.strict_cast("payment_type", "int").alias("payment_type"),
+        *[F.col(c) for c in keep],
     )
 
 
-def stage_green(raw: DataFrame, window: tuple | None = None) -> DataFrame:
+def stage_green(raw: DataFrame, window: tuple | None = None, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type and rename the raw green feed; drop records without a vendor.
 
     Rate code, payment type and trip type arrive as text and are read
@@ -62,6 +78,7 @@ def stage_green(raw: DataFrame, window: tuple | None = None) -> DataFrame:
         *[C.money(m).alias(m) for m in S.GREEN_MONEY],
         C.lenient_int("payment_type").alias("payment_type"),
         C.lenient_int("trip_type").alias("trip_type"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -83,18 +100,19 @@ def stage_fhv(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFra
     )
 
 
-def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Bag union of staged green and yellow trips, tagged by service.
+def tag_service(staged: DataFrame, service: str) -> DataFrame:
+    """Staged trips of one service in the common layout.
 
     Yellow has no trip type or e-hail fee; it gets trip type 1 and a zero fee.
     """
-    g = green.withColumn("service_type", F.lit("Green"))
-    y = yellow.withColumns({
-        "trip_type": F.lit(1).cast("int"),
-        "ehail_fee": F.lit(0).cast(S.DEC),
-        "service_type": F.lit("Yellow"),
-    })
-    return g.select(*S.UNIONED_COLUMNS).unionByName(y.select(*S.UNIONED_COLUMNS))
+    if service == "Yellow":
+        staged = staged.withColumns({"trip_type": F.lit(1).cast("int"), "ehail_fee": F.lit(0).cast(S.DEC)})
+    return staged.withColumn("service_type", F.lit(service)).select(*S.UNIONED_COLUMNS, *_beyond(staged, S.UNIONED_COLUMNS))
+
+
+def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Bag union of staged green and yellow trips, tagged by service; a column that one of them lacks is NULL there."""
+    return tag_service(green, "Green").unionByName(tag_service(yellow, "Yellow"), allowMissingColumns=True)
 
 
 def dedup_earliest_dropoff(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -119,7 +137,7 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     pickup zone and service."""
     deduped = dedup_earliest_dropoff(unioned)
     keyed = deduped.withColumn("trip_id", C.surrogate_key(*S.TRIP_KEY))
-    return with_payment_description(keyed, payment_types).select(*S.CLEAN_COLUMNS)
+    return with_payment_description(keyed, payment_types).select(*S.CLEAN_COLUMNS, *_beyond(unioned, S.UNIONED_COLUMNS))
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
@@ -147,7 +165,7 @@ def fact_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """The trip fact in contract column order: zones attached and duration in minutes."""
     out = with_zones(clean, zones)
     out = out.withColumn("trip_duration_minutes", C.duration_minutes("pickup_datetime", "dropoff_datetime"))
-    return out.select(*S.FACT_COLUMNS)
+    return out.select(*S.FACT_COLUMNS, *_beyond(clean, S.CLEAN_COLUMNS))
 
 
 def fact_from_raw(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataFrame,

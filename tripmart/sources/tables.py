@@ -325,7 +325,7 @@ def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     dup = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError(f"batch repeats a key of {list(keys)}; merge refused")
-    _replace_keys(spark, path, batch, keys, partition_cols, partitions_follow_key)
+    _replace_keys(spark, path, batch, batch, keys, partition_cols, partitions_follow_key)
 
 
 def delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -336,7 +336,17 @@ def delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
     matches nothing.
     """
     batch = batch.checkpoint(eager=True)
-    _replace_keys(spark, path, batch, keys, partition_cols, partitions_follow_key)
+    _replace_keys(spark, path, batch, batch, keys, partition_cols, partitions_follow_key)
+
+
+def replace_keys(spark: SparkSession, path: str, gone: DataFrame, batch: DataFrame, keys: Sequence[str],
+                 partition_cols: Sequence[str]) -> None:
+    """Delete stored rows whose key occurs in ``gone``, then insert ``batch``, whose keys are among them.
+
+    ``gone`` holds the keys and their partitions (the key fixes the
+    partition); other partitions keep their files.
+    """
+    _replace_keys(spark, path, batch, gone, keys, partition_cols, True)
 
 
 def _align(batch: DataFrame, target: DataFrame) -> DataFrame:
@@ -348,7 +358,7 @@ def _align(batch: DataFrame, target: DataFrame) -> DataFrame:
     return batch.select(*cols)
 
 
-def _replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
+def _replace_keys(spark: SparkSession, path: str, batch: DataFrame, gone: DataFrame, keys: Sequence[str],
                   partition_cols: Sequence[str], partitions_follow_key: bool) -> None:
     target = stored_rows(spark, path, merge_schema=True)
     if target is None:
@@ -358,8 +368,8 @@ def _replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
     # trips); broadcast them when a count proves it, so a hot key in the
     # stored table never meets a shuffle. Otherwise the join is shuffled and
     # adaptive execution splits skewed partitions.
-    batch_keys = R.bounded_broadcast(batch.select(*keys).where(_all_not_null(keys)).distinct())
-    touched_list = touched_partitions(batch, partition_cols)
+    batch_keys = R.bounded_broadcast(gone.select(*keys).where(_all_not_null(keys)).distinct())
+    touched_list = touched_partitions(gone, partition_cols)
     if not partitions_follow_key:
         hit = target.join(batch_keys, list(keys), "left_semi")
         seen = {_partition_dir(d) for d in touched_list}
