@@ -8,17 +8,21 @@ which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.plans import analysis as AN
 from tripmart.plans import approximate as AP
+from tripmart.plans import demand as DE
 from tripmart.plans import graph as GR
 from tripmart.plans import models as ML
 from tripmart.plans import build as BU
 from tripmart.plans import interval as IV
 from tripmart.plans import validation as VA
 from tripmart.plans import warehouse as WH
+from tripmart.functions import columns as C
 from tripmart.operators import quality as Q
 from tripmart.operators import relational as R
 from tripmart.sources import files as FI
@@ -448,3 +452,25 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def peak_active_trips(spark: SparkSession, root: str) -> DataFrame:
     """Most trips under way at one moment, per service and day."""
     return AN.peak_active_trips(fact_trips(spark, root))
+
+
+def revenue_by_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue of each service and month as known after every monthly delivery."""
+    f = Feeds(spark, root)
+    dated = lambda raw: raw.withColumn("delivery", C.file_period("filename", "month"))
+    return AN.revenue_by_delivery(WH.union_services(WH.stage_green(dated(f.green_tripdata), keep=["delivery"]), WH.stage_yellow(dated(f.yellow_tripdata), keep=["delivery"])))
+
+
+def next_pickup_after_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    """For each trip, the next trip of its service to start in the zone where it ended."""
+    return DE.next_pickups(_fact(spark, root))
+
+
+def zone_activity_spells(spark: SparkSession, root: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Busy and quiet spells of consecutive hours of each pickup zone."""
+    return DE.activity_spells(_fact(spark, root), start, end)
+
+
+def zone_demand_forecast(spark: SparkSession, root: str, month: dt.date = dt.date(2020, 12, 1)) -> DataFrame:
+    """Daily trips of each pickup zone and service in a month, beside a forecast from the time before it."""
+    return DE.demand_forecast(_fact(spark, root), month)

@@ -357,3 +357,34 @@ def peak_active_trips(fact: DataFrame) -> DataFrame:
     top = Window.partitionBy("service_type", "trip_date")
     return (running.withColumn("peak", F.max("active").over(top)).groupBy("service_type", "trip_date")
             .agg(F.sum("begun").alias("active_trips"), F.max("active").alias("peak_trips"), F.min(F.when(F.col("active") == F.col("peak"), F.col("at"))).alias("peak_time")))
+
+
+def revenue_by_delivery(unioned: DataFrame) -> DataFrame:
+    """Trips and revenue of each service and pickup month as known after every monthly delivery.
+
+    ``unioned`` holds staged trips with the ``delivery`` (file month) of each
+    row. A trip key's best row of each delivery is found first, so a hot key
+    shrinks to one row for each delivery; the change that each delivery makes
+    to the known trips and revenue is then summed up over the deliveries.
+    """
+    key = S.TRIP_KEY
+    order = R.total_order(unioned, [F.col("dropoff_datetime").asc_nulls_last()], {*key, "dropoff_datetime", "delivery"})
+    best = R.keep_first(unioned, [*key, "delivery"], order)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order, "delivery"))
+    best = best.select(*key, "delivery", F.struct(place.alias("place"), "total_amount").alias("row"))
+    arrived = Window.partitionBy(*key).orderBy("delivery")
+    known = F.min("row").over(arrived.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.min("row").over(arrived.rowsBetween(Window.unboundedPreceding, -1))
+    changes = (best.select("service_type", C.month_start("pickup_datetime").alias("revenue_month"), "delivery", known.alias("known"), before.alias("before"))
+               .groupBy("service_type", "revenue_month", "delivery")
+               .agg(F.count_if(F.col("before").isNull()).alias("trips"),
+                    F.sum(F.coalesce("known.total_amount", F.lit(0)) - F.coalesce("before.total_amount", F.lit(0))).cast("decimal(38,3)").alias("change")))
+    deliveries = unioned.select("delivery").distinct()
+    first = changes.groupBy("service_type", "revenue_month").agg(F.min("delivery").alias("first"))
+    grid = first.join(R.bounded_broadcast(deliveries, 10_000), F.col("delivery") >= F.col("first")).drop("first")
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("service_type", "revenue_month", "delivery")]
+    rows = grid.alias("g").join(changes.alias("c"), same[0] & same[1] & same[2], "left").select(
+        "g.*", F.coalesce("c.trips", F.lit(0)).alias("trips"), F.coalesce("c.change", F.lit(0)).cast("decimal(38,3)").alias("revenue_change"))
+    so_far = Window.partitionBy("service_type", "revenue_month").orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select("service_type", "revenue_month", "delivery", F.sum("trips").over(so_far).alias("known_trips"),
+                       F.sum("revenue_change").over(so_far).cast("decimal(38,3)").alias("known_revenue"), "revenue_change")
