@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -33,7 +34,8 @@ _ENDS = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "t
 _SCOPES = frozenset("article aside blockquote body div dl footer form header html main nav ol section table ul".split())
 #: Elements whose content is not markup.
 _RAW = frozenset(("script", "style", "textarea", "title", "iframe", "noscript"))
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
+#: A comment's start, a declaration, or a tag with its attributes; quotes count only after an equals sign. Nothing is tried twice.
+_TAG = re.compile(r"""<(?:(!--)|[!?][^>]*+>|(/?)([a-zA-Z][^\s/>]*+)((?>=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(>?))""")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
@@ -53,21 +55,29 @@ class _Page:
     def __init__(self, html: str) -> None:
         self.root = _Block("html", None, False)
         self.open: list[tuple[str, _Block]] = [("html", self.root)]
+        self.count: Counter[str] = Counter()
         self.in_link = 0
-        at = 0
-        while found := _TAG.search(html, at):
+        at, end, quoted = 0, html.rfind(">") + 1, True
+        while found := _TAG.search(html, at, end):
             if found.start() > at:
                 self._add(html[at:found.start()])
             at = found.end()
-            closes, name, attributes = found.groups()
+            comment, closes, name, attributes, closed = found.groups()
+            if comment:
+                close = html.find("-->", at)
+                at = close + 3 if close >= 0 else len(html)
             if name is None:
                 continue
+            if not (quoted and closed):
+                # Every later tag that seems to end is in quotes, so the quotes can't be trusted from here on.
+                quoted, at = False, html.index(">", found.start()) + 1
+                attributes = html[found.start(4):at - 1]
             tag = name.lower()
             if closes:
                 self._end(tag)
             elif tag in _RAW:
-                end = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(html, at)
-                at = end.end() if end else len(html)
+                close = re.compile(rf"</{tag}[^>]*+>", re.IGNORECASE).search(html, at, max(at, end))
+                at = close.end() if close else len(html)
             else:
                 self._start(tag, attributes)
         self._add(_CUT_TAG.sub("", html[at:]))
@@ -78,7 +88,7 @@ class _Page:
         if tag not in INLINE:
             self._end_implied(_ENDS.get(tag, _PARAGRAPH))
         block = self.open[-1][1]
-        furniture = tag in FURNITURE or (tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
+        furniture = tag in FURNITURE or (tag == "header" and not (self.count["article"] or self.count["main"]))
         marked = False
         if attributes and not furniture and tag not in ("article", "main"):
             marked = any(not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in _NAMES.findall(attributes))
@@ -96,8 +106,11 @@ class _Page:
             block = inner
         if tag not in VOID:
             self.open.append((tag, block))
+            self.count[tag] += 1
 
     def _end_implied(self, tags: set[str]) -> None:
+        if not any(self.count[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 self._cut(i)
@@ -108,9 +121,12 @@ class _Page:
     def _cut(self, i: int) -> None:
         self.in_link -= sum(tag == "a" for tag, _ in self.open[i:])
         self.in_link = max(self.in_link, 0)
+        self.count.subtract(tag for tag, _ in self.open[i:])
         del self.open[i:]
 
     def _end(self, tag: str) -> None:
+        if not self.count[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 self._cut(i)
@@ -228,5 +244,5 @@ def main_text(html: str | None) -> str:
 
 
 def extract(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
-    """Add the main text of every page. An input column of that name is replaced."""
+    """Add the main text of every page. An input column of that name is replaced, repeated rows stay, and no pages give no rows."""
     return arrays.with_columns(pages, [F.col(html)], pa.schema([(text, pa.string())]), lambda column: [[main_text(h) for h in column.to_pylist()]])
