@@ -88,7 +88,7 @@ def turns(df: DataFrame, record: str = "record") -> DataFrame:
 
     Null records, broken JSON and unknown layouts have a null layout and null turns. A null role or text is empty.
     """
-    parsed = df.withColumn("_record", F.from_json(F.col(record), _SCHEMA)).withColumn("_fingerprint", _fingerprint(F.col("_record")))
+    parsed = df.withColumn("_record", F.from_json(F.col(record), _SCHEMA, {"maxStringLen": str(2**31 - 1)})).withColumn("_fingerprint", _fingerprint(F.col("_record")))
     name, found = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
     for layout in LAYOUTS:
         fits = F.col("_fingerprint").isin(fingerprints(layout))
@@ -115,6 +115,16 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def _one_line(role: Column) -> Column:
+    """A role with line breaks as a backslash and n, and its own backslashes doubled."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def _as_given(line: Column) -> Column:
+    parts = F.split(line, r"\\\\", -1)
+    return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def formatted(df: DataFrame, found: str = "turns") -> DataFrame:
     """Add segments, the pieces of the training text with a flag for those that the loss counts, and formatted, the pieces joined.
 
@@ -122,7 +132,7 @@ def formatted(df: DataFrame, found: str = "turns") -> DataFrame:
     """
     piece = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
     pieces = F.flatten(F.transform(F.coalesce(F.col(found), F.array().cast(_TURNS)), lambda t: F.array(
-        piece(F.concat(F.lit(BEGIN), escaped(F.replace(t["role"], F.lit("\n"), F.lit(" "))), F.lit("\n")), F.lit(False)),
+        piece(F.concat(F.lit(BEGIN), escaped(_one_line(t["role"])), F.lit("\n")), F.lit(False)),
         piece(escaped(t["text"]), t["role"] == TRAINED_ROLE),
         piece(F.lit(END + "\n"), F.lit(False)))))
     return df.withColumn("segments", pieces).withColumn("formatted", F.array_join("segments.text", ""))
@@ -132,5 +142,5 @@ def read_back(text: Column) -> Column:
     """The turns of a formatted text."""
     parts = F.filter(F.split(text, r"<\|im_end\|>\n", -1), lambda p: p != "")
     inner = lambda p: F.substring(p, len(BEGIN) + 1, F.length(p))
-    return F.transform(parts, lambda p: F.struct(unescaped(F.substring_index(inner(p), "\n", 1)).alias("role"),
+    return F.transform(parts, lambda p: F.struct(_as_given(unescaped(F.substring_index(inner(p), "\n", 1))).alias("role"),
                                                  unescaped(F.regexp_replace(p, r"^[^\n]*\n", "")).alias("text")))
