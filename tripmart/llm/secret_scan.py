@@ -11,6 +11,7 @@ of similar length over all texts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,20 +32,20 @@ _SURPRISE = [-math.log10(_LETTERS[ord(c.lower()) - 97] / 100) if c.isalpha() els
 _SPAN = "struct<start:int,end:int,kind:int,value:string>"
 
 
-def _spans(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
-    """Start, end and `group` of all matches, leftmost first; positions in code points, end exclusive."""
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+def _running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of whole numbers."""
+    step = lambda seen, n: F.concat(seen, F.array(join(F.coalesce(F.try_element_at(seen, F.lit(-1)), F.lit(0)), n)))
+    return F.aggregate(numbers, F.array().cast("array<int>"), step)
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(x["hit"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
+def _spans(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
+    """Start, end and `group` of all matches, leftmost first; positions in code points, end exclusive."""
+    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    lengths = F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0)))
+    found = F.arrays_zip(_running(lengths, lambda a, b: a + b).alias("end"), hits.alias("hit"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    span = lambda x: F.struct((x["end"] - F.length(x["hit"])).alias("start"), x["end"].alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
     none = F.array().cast(f"array<{_SPAN}>")
-    empty = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, empty, step, lambda s: s["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), F.transform(F.filter(found, lambda x: x["hit"].isNotNull()), span)).otherwise(none)
 
 
 def _known(text: Column) -> Column:
@@ -116,7 +117,8 @@ def limits(docs: DataFrame, text: str = "text") -> dict[int, int]:
 def scan(docs: DataFrame, found_limits: dict[int, int], text: str = "text") -> DataFrame:
     """Add secrets, an array of spans (start, end, kind) by start and kind: known forms, and random strings outside them.
 
-    kind indexes KINDS; positions count code points and end is exclusive. Null and empty texts have an empty array.
+    kind indexes KINDS; positions count code points and end is exclusive. Null and empty texts have an empty array. Repeated rows
+    stay, no documents give no rows, and an input column secrets is replaced.
     """
     own = F.coalesce(docs[text].cast("string"), F.lit(""))
     least = F.create_map(*(F.lit(x) for pair in found_limits.items() for x in pair)) if found_limits else None
@@ -138,13 +140,12 @@ def listed(spans: Column) -> Column:
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The documents with every secret replaced by a mark; overlapping spans become one. Texts without secrets stay as they are."""
-    found = scan(docs, limits(docs, text), text)
-
-    def step(state: Column, s: Column) -> Column:
-        before = F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cut = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(F.col(text))).select(*docs.columns)
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), docs[text].cast("string").alias("text"))
+    found = scan(rows, limits(docs, text))
+    # A span begins a new piece unless an earlier one reaches over its start.
+    reached = _running(F.col("secrets.end"), F.greatest)
+    spans = F.arrays_zip(F.concat(F.array(F.lit(0)), reached).alias("at"), F.concat(F.col("secrets.start"), F.array(F.length("text"))).alias("start"))
+    last = F.size("secrets")
+    piece = lambda s, i: F.when(s["start"] < s["at"], "").otherwise(F.concat(F.substring(F.col("text"), s["at"] + 1, s["start"] - s["at"]), F.when(i < last, mark).otherwise("")))
+    clean = F.when(last > 0, F.array_join(F.transform(spans, piece), "")).otherwise(F.col("text"))
+    return found.select(*((clean if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))
