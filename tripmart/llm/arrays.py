@@ -98,9 +98,9 @@ def looked_up(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table.astype(np.uint8).tobytes()), np.uint8)
 
 
-def tokens(texts: Texts, classes: np.ndarray = WORDS) -> Tokens:
-    """Runs of bytes of one non-zero class; none reaches over a document's end."""
-    kind = looked_up(texts.data, classes)
+def tokens(texts: Texts, classes: np.ndarray = WORDS, kind: np.ndarray | None = None) -> Tokens:
+    """Runs of bytes of one non-zero class; none reaches over a document's end. `kind` gives the class of each byte itself."""
+    kind = looked_up(texts.data, classes) if kind is None else kind
     n = len(kind)
     change = np.ones(n + 1, bool)
     np.not_equal(kind[1:], kind[:-1], out=change[1:n])

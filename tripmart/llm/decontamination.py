@@ -32,7 +32,6 @@ BLOCK_BYTES = 32 << 20
 
 _LETTERS = np.ones(256, np.uint8)
 _LETTERS[[i for i in range(128) if not chr(i).isalnum()]] = 0
-_LOWER = np.array([ord(chr(i).lower()) if i < 128 else i for i in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -47,8 +46,25 @@ class _Items:
 
 
 def _words(texts: arrays.Texts) -> arrays.Tokens:
-    """Words of letters and digits; case and punctuation do not matter."""
-    return arrays.tokens(arrays.Texts(texts.first, arrays.looked_up(texts.data, _LOWER), texts.offsets), _LETTERS)
+    """Words of letters and digits of texts in small letters. Where a script has no spaces, every character is a word."""
+    kind = arrays.looked_up(texts.data, _LETTERS)
+    lead = np.flatnonzero(texts.data >= 0xE0)
+    lead = lead[lead < len(kind) - 2]
+    if len(lead):
+        kind = kind.copy()
+        first, second = texts.data[lead], texts.data[lead + 1]
+        # Typographic quotes, dashes and spaces, and the punctuation of Chinese and Japanese.
+        mark = ((first == 0xE2) & (second <= 0x81)) | ((first == 0xE3) & (second == 0x80))
+        # Thai and Lao, then kana and Chinese characters. Neighbours get different classes.
+        alone = np.flatnonzero(~mark & (((first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)) | ((first >= 0xE3) & (first <= 0xE9))))
+        for i in range(3):
+            kind[lead[mark] + i] = 0
+            kind[lead[alone] + i] = 2 + np.arange(len(alone)) % 2
+    return arrays.tokens(texts, kind=kind)
+
+
+def _small(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.lower("text"))
 
 
 def _prepare(ids: list, texts: list) -> _Items:
@@ -92,7 +108,7 @@ def _frequencies(docs: DataFrame, items: _Items) -> tuple[np.ndarray, int]:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["seed", "n"])
 
     counts = np.zeros(len(items.seeds) + 1, np.int64)
-    for row in docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
+    for row in _small(docs.select("text")).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
         counts[row["seed"]] = row["n"]
     return counts[np.searchsorted(items.seeds, items.seeds)], int(counts[-1])
 
@@ -161,6 +177,7 @@ def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: st
     source = docs.select(docs[doc_id].alias("id"), docs[text].cast("string").alias("text"))
     items = benchmark.select(benchmark[item_id].alias("item"), benchmark[item_text].cast("string").alias("text")).where("text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = _small(items)
     blocks = total // BLOCK_BYTES + 1
     id_type, item_type = source.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     schema = f"id {id_type}, text_hash long, item {item_type}, score double, last_word long"
@@ -191,7 +208,7 @@ def _pairs(source: DataFrame, items: _Items, least: float, schema: str) -> DataF
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(items_, pa.array(shared.value.ids).type), pa.array(scores, pa.float64()), pa.array(ends, pa.int64())],
                                              names=["id", "text_hash", "item", "score", "last_word"])
 
-    return source.select("id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text").mapInArrow(run, schema)
+    return source.select("id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.lower("text")).mapInArrow(run, schema)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
