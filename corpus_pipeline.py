@@ -6,6 +6,7 @@ STAGES lists the steps. Each takes the documents that the step before has kept a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.llm import byte_bpe, decontamination, jobs, quality_rules, secret_scan, similarity_join
 from tripmart.sources.tables import new_work_dir
@@ -13,7 +14,8 @@ from tripmart.sources.tables import new_work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs, quality_rules.fit(docs)).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), "text", "lang")
+    return quality_rules.judge(rows, quality_rules.fit(rows)).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
