@@ -37,6 +37,8 @@ DEPTH = 3
 #: Smallest shingle hashes of a set that stand for it in a first look, and the share of them (in percent) that two sets must have in
 #: common to be compared. Two sets at the threshold share about 80 percent; fewer than 30 have a chance of 3 in a million.
 SKETCH, LEAST_PERCENT = 16, 30
+#: Largest list of buckets, in entries of 16 bytes, that is sent to every task.
+BROADCAST_ENTRIES = 3_000_000
 
 
 def runs_for(recall: float, depth: int = DEPTH) -> int:
@@ -186,12 +188,18 @@ def _intersections(members: list[np.ndarray]) -> np.ndarray:
 
 
 def _resemble(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list[int], list[bytes]]:
-    """The bucket and the sets in it, or in two blocks of it, whose sketch resembles that of another set."""
-    ids, blocks, sketches = zip(*rows)
+    """The bucket and the sets in it, or in two blocks of it, whose sketch resembles that of another set.
+
+    Two sets that share several buckets are compared in the first small one, so they don't count here if that is elsewhere.
+    """
+    ids, blocks, sketches, small = zip(*rows)
     members = [np.frombuffer(x, np.uint64) for x in sketches]
     sizes = np.array([len(m) for m in members])
     near = 100 * _intersections(members) >= LEAST_PERCENT * np.minimum(sizes[:, None], sizes[None, :])
     np.fill_diagonal(near, False)
+    if near.any():
+        own = path in small[0]
+        near &= _intersections([np.array([p for p in x if not own or p < path], np.int64) for x in small]) == 0
     if left != right:
         block = np.array(blocks)
         near &= block[:, None] != block[None, :]
@@ -269,8 +277,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                .agg(F.min(one).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")))
     level = classes.select("set_id", F.explode("paths").alias("path"))
     sizes = checkpointed(_sizes(level))
-    met = _shared(level, sizes).join(classes.select("set_id", "sketch"), "set_id")
-    alike = _in_buckets(met, ["sketch"], _resemble, pa.schema([("path", pa.int64()), ("set_id", pa.binary())]))
+    met = _shared(level, sizes).groupBy("set_id").agg(F.collect_list(F.struct("path", "n")).alias("all")).join(classes.select("set_id", "sketch"), "set_id")
+    small = F.transform(F.filter("all", lambda b: b["n"] <= BUCKET_SETS), lambda b: b["path"])
+    met = met.select("set_id", "sketch", small.alias("small"), F.explode("all").alias("one")).select("set_id", "sketch", "small", "one.path", "one.n")
+    alike = _in_buckets(met, ["sketch", "small"], _resemble, pa.schema([("path", pa.int64()), ("set_id", pa.binary())]))
     alike = checkpointed(alike.distinct())
     buckets = checkpointed(_shared(alike, _sizes(alike), apart=True))
     wanted = checkpointed(buckets.select("set_id").distinct().join(classes.select("set_id", "copies", "first"), "set_id")
@@ -313,8 +323,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def _compared(final: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the sets of every bucket exactly."""
-    listed = final.groupBy("set_id").agg(F.collect_list(F.struct("path", "n")).alias("all"))
-    rows = (sets.join(bounded_broadcast(checkpointed(listed), 1_000_000), "set_id")
+    listed = checkpointed(final.groupBy("set_id").agg(F.collect_list(F.struct("path", "n")).alias("all")))
+    entries = listed.agg(F.sum(F.size("all") + 2)).first()[0] or 0
+    rows = (sets.join(F.broadcast(listed) if entries <= BROADCAST_ENTRIES else listed, "set_id")
             .select("set_id", "shingles", "copies", F.col("all.path").alias("buckets"), F.explode("all").alias("one"))
             .select("set_id", "shingles", "copies", "buckets", "one.path", "one.n"))
     found = pa.schema([("set_id", pa.binary()), ("links", pa.int64()), ("root", pa.binary())])
