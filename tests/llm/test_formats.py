@@ -111,3 +111,18 @@ def test_wrappers_named_for_furniture_keep_the_article(start, end):
 
 def test_an_advert_longer_than_the_article_is_left_out():
     assert html_text.main_text("<body><div class=ad>Buy this and that and more of it today</div><article><p>Short.</p></article></body>") == "Short."
+
+
+def test_archives_from_elsewhere_are_read(spark, scratch):
+    def record(kind, block, **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:0000-{kind}>", "WARC-Target-URI": "http://a/", **{k.replace("_", "-"): v for k, v in more.items()}, "Content-Length": len(block)}
+        return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
+    archive = (record("warcinfo", b"software: made up for this test\r\n") + record("response", page, WARC_Payload_Digest="sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N")
+               + record("revisit", page[:-5], WARC_Refers_To="<urn:uuid:0000-response>", WARC_Payload_Digest="sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N"))
+    with open(f"{scratch}/a.warc", "wb") as file:
+        file.write(archive)
+    rows = {r["record_type"]: r for r in warc.read(spark, f"{scratch}/a.warc").collect()}
+    assert bytes(rows["response"]["payload"]) == b"hello" and rows["response"]["url"] == rows["revisit"]["url"] == "http://a/"
+    assert rows["revisit"]["payload_digest"] == rows["response"]["payload_digest"] and rows["revisit"]["refers_to"] is None

@@ -11,6 +11,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ END = "\r\n"
 CHUNK, SEGMENT, FILE_RECORDS = 8192, 32768, 20_000
 
 _RECORDS = ("origin string, segment long, total long, page_id long, record_type string, refers_to long, "
-            "payload_digest string, block binary")
+            "payload_digest string, url string, block binary")
 
 
 def _pieces(text: Column, size: int) -> Column:
@@ -105,14 +106,16 @@ def _records(content: bytes) -> Iterator[tuple]:
             kind, number = fields["warc-type"], fields.get("warc-segment-number")
             if kind in ("response", "revisit", "continuation"):
                 page, total = fields.get("warc-page-id"), fields.get("warc-segment-total-length")
-                refers = fields.get("warc-refers-to", "").removeprefix("<urn:page:").partition(":")[0]
+                # Archives from elsewhere name records by other URNs and have no page ids.
+                refers = re.match(r"<urn:page:(-?\d+)", fields.get("warc-refers-to", ""))
                 yield (fields.get("warc-segment-origin-id", fields["warc-record-id"]), int(number) if number else None, int(total) if total else None,
-                       int(page) if page else None, kind, int(refers) if refers else None, fields.get("warc-payload-digest", "").removeprefix("sha1:"), block)
+                       int(page) if page else None, kind, int(refers[1]) if refers else None, fields.get("warc-payload-digest", "").removeprefix("sha1:"),
+                       fields.get("warc-target-uri"), block)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [f.split()[0] for f in _RECORDS.split(", ")]
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()]
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
     for batch in batches:
         for content in batch.column(0):
             rows: list[tuple] = []
@@ -145,14 +148,14 @@ def payload(block: bytes) -> tuple[bytes, int]:
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each record of the archives: page_id, record_type, refers_to, payload, payload_bytes and payload_digest.
+    """One row for each record of the archives: page_id, url, record_type, refers_to, payload, payload_bytes and payload_digest.
 
     For a revisit the payload is empty, and length and digest are those of the page it refers to. A record whose segments do
-    not add up to its total length is an error.
+    not add up to its total length is an error. Archives that `write` hasn't made can be read too; their records have no page ids.
     """
     records = spark.read.format("binaryFile").load(folder).select("content").mapInArrow(_read_files, _RECORDS)
-    whole = records.where("segment IS NULL").select("page_id", "record_type", "refers_to", "payload_digest", F.array("block").alias("blocks"), F.lit(None).cast("long").alias("total"))
-    begins = F.when(F.col("segment") == 1, F.struct("page_id", "record_type", "refers_to", "payload_digest"))
+    whole = records.where("segment IS NULL").select("page_id", "record_type", "refers_to", "payload_digest", "url", F.array("block").alias("blocks"), F.lit(None).cast("long").alias("total"))
+    begins = F.when(F.col("segment") == 1, F.struct("page_id", "record_type", "refers_to", "payload_digest", "url"))
     joined = (records.where("segment IS NOT NULL").groupBy("origin")
               .agg(F.max(begins).alias("head"), F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("all"), F.max("total").alias("total"))
               .select("head.*", F.col("all.block").alias("blocks"), F.coalesce("total", F.lit(-1)).cast("long").alias("total")))
