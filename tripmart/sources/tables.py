@@ -5,9 +5,11 @@ Parquet has no MERGE or DELETE, so a keyed or windowed change computes the new
 content of the touched partitions (old rows that survive plus the batch) and
 Spark overwrites exactly these partitions. Spark writes all of the new content
 before it takes any old file away, so the content may come from the table
-itself, and a run that stops earlier leaves the table as it was. A run that
-stops while Spark puts the partitions in place is repeated as a whole, like
-every job here, and gives the same table.
+itself, and a run that stops earlier leaves the table as it was. Only a stop in
+the moment in which Spark moves finished partitions into place can leave one of
+them missing. A window or a full load that is run again restores it. After a
+keyed change, its rows are still in the ``.spark-staging-…`` folder below the
+table and have to be moved back by hand.
 
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works on local disk, HDFS and object stores.
