@@ -474,3 +474,14 @@ def zone_activity_spells(spark: SparkSession, root: str, start: str = PERIOD_STA
 def zone_demand_forecast(spark: SparkSession, root: str, month: dt.date = dt.date(2020, 12, 1)) -> DataFrame:
     """Daily trips of each pickup zone and service in a month, beside a forecast from the time before it."""
     return DE.demand_forecast(_fact(spark, root), month)
+
+
+def feed_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
+    """The earliest records of each taxi feed, for a first look at what its files hold."""
+    parts = []
+    for service, (raw, pickup, dropoff) in {"green": (Feeds(spark, root).green_tripdata, "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+                                            "yellow": (Feeds(spark, root).yellow_tripdata, "tpep_pickup_datetime", "tpep_dropoff_datetime")}.items():
+        looked_at = raw.select(F.lit(service).alias("service"), F.col(pickup).alias("pickup_datetime"), F.col(dropoff).alias("dropoff_datetime"),
+                               "PULocationID", "DOLocationID", "fare_amount", "total_amount", "filename")
+        parts.append(R.preview(looked_at, rows, [F.col(c).asc_nulls_last() for c in looked_at.columns]))
+    return R.concat_batches(parts)
