@@ -3,13 +3,14 @@
 The join follows chosen paths. Every set keeps a few of its shingles, sampled by a hash that all sets
 share, and goes to the bucket of each; two similar sets are likely to keep a common shingle. A bucket
 that is too large (a passage that many documents quote) is split again on further shared shingles,
-a small one is compared exactly, all sets against all. Sets whose sketches resemble no other in the bucket leave it first. Independent runs repeat this until a pair at
-the threshold is found with the wanted probability.
+a small one is compared exactly, all sets against all. Sets whose sketches resemble no other in the bucket leave it first.
+Independent runs repeat this until a pair at the threshold is found with the wanted probability.
 
 Documents with equal sets are one class from the start, so copies never meet each other. Inside a
 bucket the comparison yields a count of links for each set and its smallest neighbour, not pairs; a pair
-that meets in several buckets counts in the first of them. A bucket that no shingle can split (thousands of
-edited copies) is compared in blocks, one task for every two blocks. Buckets with the same members are one once they are final.
+that meets in several buckets counts in the first of them. Thousands of edited copies of one text meet in many large buckets with
+nearly the same members: those buckets are one, and as no shingle can split it, it is compared in blocks, one task for every two
+blocks. Small buckets with the same members are one, too.
 """
 
 from __future__ import annotations
@@ -167,6 +168,21 @@ def _shared(level: DataFrame, sizes: DataFrame, apart: bool = False) -> DataFram
     return level.join(sizes.groupBy("n", "members", own.alias("own")).agg(F.min("path").alias("path")).select("path", "n"), "path")
 
 
+def _merged(level: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Rows path, into, n: every bucket above BUCKET_SETS, the bucket that it becomes a part of, and the number of sets there.
+
+    A bucket joins the first bucket of most of its sets if the two share at least half of the larger one.
+    """
+    large = level.join(sizes.where(F.col("n") > BUCKET_SETS).select("path", "n"), "path")
+    listed = large.groupBy("set_id").agg(F.collect_list(F.struct("path", "n")).alias("all"))
+    rows = checkpointed(listed.select("set_id", F.array_min("all").alias("least"), F.explode("all").alias("own")))
+    both = rows.groupBy("own", "least").agg(F.count(F.lit(1)).alias("both")).where(2 * F.col("both") >= F.greatest("own.n", "least.n"))
+    into = both.groupBy("own").agg(F.min("least.path").alias("into"))
+    placed = rows.join(into, "own", "left").select("own.path", F.coalesce("into", "own.path").alias("into"), "set_id")
+    sets = placed.groupBy("into").agg(F.countDistinct("set_id").alias("n"))
+    return checkpointed(placed.select("path", "into").distinct().join(sets, "into").select("path", "into", "n"))
+
+
 def _intersections(members: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all sets with all, by products of 0/1 matrices over the values that sets share."""
     sizes = [len(m) for m in members]
@@ -187,8 +203,8 @@ def _intersections(members: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _resemble(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list[int], list[bytes]]:
-    """The bucket and the sets in it, or in two blocks of it, whose sketch resembles that of another set.
+def _resemble(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list[int], list[bytes], list[int]]:
+    """The bucket, the sets in it, or in two blocks of it, whose sketch resembles that of another set, and how many each resembles.
 
     Two sets that share several buckets are compared in the first small one, so they don't count here if that is elsewhere.
     """
@@ -203,8 +219,9 @@ def _resemble(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list
     if left != right:
         block = np.array(blocks)
         near &= block[:, None] != block[None, :]
-    kept = np.flatnonzero(near.any(1))
-    return [path] * len(kept), [ids[i] for i in kept]
+    alike = near.sum(1)
+    kept = np.flatnonzero(alike)
+    return [path] * len(kept), [ids[i] for i in kept], alike[kept].tolist()
 
 
 def _compare(path: int, left: int, right: int, rows: list[tuple]) -> tuple[list[bytes], list[int], list[bytes]]:
@@ -277,20 +294,27 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                .agg(F.min(one).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")))
     level = classes.select("set_id", F.explode("paths").alias("path"))
     sizes = checkpointed(_sizes(level))
-    met = _shared(level, sizes).groupBy("set_id").agg(F.collect_list(F.struct("path", "n")).alias("all")).join(classes.select("set_id", "sketch"), "set_id")
+    merged = _merged(level, sizes)
+    same = sizes.where(F.col("n") <= BUCKET_SETS).groupBy("n", "members").agg(F.min("path").alias("path"))
+    places = merged.unionByName(same.select("path", F.col("path").alias("into"), "n"))
+    met = (level.join(places, "path").groupBy("set_id").agg(F.collect_set(F.struct(F.col("into").alias("path"), "n")).alias("all"))
+           .join(classes.select("set_id", "sketch"), "set_id"))
     small = F.transform(F.filter("all", lambda b: b["n"] <= BUCKET_SETS), lambda b: b["path"])
     met = met.select("set_id", "sketch", small.alias("small"), F.explode("all").alias("one")).select("set_id", "sketch", "small", "one.path", "one.n")
-    alike = _in_buckets(met, ["sketch", "small"], _resemble, pa.schema([("path", pa.int64()), ("set_id", pa.binary())]))
-    alike = checkpointed(alike.distinct())
+    alike = _in_buckets(met, ["sketch", "small"], _resemble, pa.schema([("path", pa.int64()), ("set_id", pa.binary()), ("alike", pa.int64())]))
+    alike = checkpointed(alike.groupBy("path", "set_id").agg(F.sum("alike").alias("alike")))
     buckets = checkpointed(_shared(alike, _sizes(alike), apart=True))
     wanted = checkpointed(buckets.select("set_id").distinct().join(classes.select("set_id", "copies", "first"), "set_id")
                           .select("set_id", "copies", F.col("first.id").alias("one_id"), F.col("first.text_hash").alias("one_hash")))
     chosen = source.join(bounded_broadcast(wanted, 2_000_000), source["text_hash"].eqNullSafe(F.col("one_hash")) & source["id"].eqNullSafe(F.col("one_id")))
     sets = checkpointed(_sets(chosen.select("set_id", "copies", "text")))
 
-    final = buckets.where(F.col("n") <= BUCKET_SETS)
-    runs = sizes.where(F.col("n") > BUCKET_SETS).groupBy("n", "members").agg(F.min("path").alias("path"), F.collect_list("path").alias("runs"))
-    large = buckets.where(F.col("n") > BUCKET_SETS).join(runs.select("path", "runs"), "path")
+    # Where half of all pairs resemble each other, a split could save no more than half of the comparisons.
+    close = buckets.where(F.col("n") > BUCKET_SETS).groupBy("path", "n").agg(F.sum("alike").alias("alike")).where("2 * alike >= n * n").select("path", F.lit(True).alias("close"))
+    buckets = buckets.join(close, "path", "left").select("path", "set_id", "n", (F.col("close").isNotNull() | (F.col("n") <= BUCKET_SETS)).alias("ready"))
+    final = buckets.where("ready").drop("ready")
+    runs = merged.groupBy(F.col("into").alias("path")).agg(F.collect_list("path").alias("runs"))
+    large = buckets.where("NOT ready").join(runs, "path")
     whole = large.select("path", "set_id").limit(0)
     for _ in range(DEPTH - 1):
         if large.isEmpty():
