@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,12 +93,51 @@ def test_quality_measures_and_bands(spark):
     assert quality_rules.judge(docs.limit(0), quality_rules.fit(docs.limit(0))).count() == 0
 
 
-def test_trigram_probabilities_sum_to_one(spark):
-    model = quality_rules.fit(_docs(spark, [_prose(i, 90) for i in range(20)]))
-    import numpy as np
-
-    sums = np.exp(model.logs("en")).reshape(-1, quality_rules.CLASSES).sum(1)
-    assert np.allclose(sums, 1, atol=1e-3)
+def _plain_model(texts):
+    """Modified Kneser-Ney by its definition, over strings; returns the probability of the last of up to four characters."""
+    counts = {4: Counter(t[i:i + 4] for t in texts for i in range(len(t) - 3))}
+    for size in (3, 2, 1):
+        counts[size] = Counter(gram[1:] for gram in counts[size + 1])
+    discounts = {}
+    for size, own in counts.items():
+        n = Counter(own.values())
+        exact = all(n[k] for k in (1, 2, 3, 4))
+        y = n[1] / (n[1] + 2 * n[2]) if exact else 0
+        discounts[size] = [0, *(max(0, k - (k + 1) * y * n[k + 1] / n[k]) for k in (1, 2, 3))] if exact else [0, 0.5, 0.75, 0.9]
+
+    def probability(gram):
+        if not gram:
+            return 1 / 65536
+        follow = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not follow:
+            return probability(gram[1:])
+        taken = {g: discounts[len(gram)][min(n, 3)] for g, n in follow.items()}
+        total = sum(follow.values())
+        return (follow.get(gram, 0) - taken.get(gram, 0)) / total + sum(taken.values()) / total * probability(gram[1:])
+
+    return probability
+
+
+def _packed(grams):
+    return np.array([int.from_bytes(g.encode("utf-16-be")) for g in grams], np.uint64)
+
+
+def test_language_model_equals_its_definition(spark):
+    texts = [*(_prose(i, 40) for i in range(6)), "été 日本 río", "rare zebra"]
+    model = quality_rules.fit(_docs(spark, texts).withColumn("lang", F.lit("en"))).languages["en"]
+    plain = _plain_model(["\0\0\0" + t for t in texts])
+    grams = sorted({t[i:i + 4] for t in texts for i in range(0, len(t) - 3, 5)}) + ["qqqq", "zzst", "riv日", "\0\0\0r", "stoÿ"]
+    assert np.allclose(np.exp(model.logs(_packed(grams))), [plain(g) for g in grams], rtol=1e-3)
+
+
+@pytest.mark.parametrize("most_kept", [1 << 19, 300])
+def test_probabilities_after_a_context_sum_to_one(spark, monkeypatch, most_kept):
+    monkeypatch.setattr(quality_rules, "MOST_KEPT", most_kept)
+    model = quality_rules.fit(_docs(spark, [_prose(i, 90) for i in range(20)])).languages["en"]
+    assert all(len(own.keys) <= most_kept + 1 for own in model.grams)
+    for context in ("sto", "n g", "qqq", "\0\0\0"):
+        grams = _packed([context + "\0"]) + np.arange(quality_rules.UNITS, dtype=np.uint64)
+        assert abs(np.exp(model.logs(grams).astype(float)).sum() - 1) < 1e-3, context
 
 
 def test_edited_items_are_found_and_other_documents_are_not(spark):

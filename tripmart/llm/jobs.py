@@ -87,8 +87,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    docs = _table(spark, folder, "documents")
-    return quality_rules.judge(docs, quality_rules.fit(docs)).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return quality_rules.judge(docs, quality_rules.fit(docs), drop=["text"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity", "fitted_perplexity")
 
 
