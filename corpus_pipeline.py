@@ -14,8 +14,12 @@ from tripmart.sources.tables import new_work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), "text", "lang")
-    return quality_rules.judge(rows, quality_rules.fit(rows)).where("kept").select("row.*")
+    # Columns go by their place while they are judged, so that none is taken for a measure.
+    places = {c: f"_{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.toDF(*places.values())
+    columns = {"text": places["text"], "language": places["lang"]}
+    judged = quality_rules.judge(rows, quality_rules.fit(rows, **columns), **columns).where("kept")
+    return judged.select(*(F.col(place).alias(c) for c, place in places.items()))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
