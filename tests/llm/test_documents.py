@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,14 +131,39 @@ def test_language_model_equals_its_definition(spark):
     assert np.allclose(np.exp(model.logs(_packed(grams))), [plain(g) for g in grams], rtol=1e-3)
 
 
-@pytest.mark.parametrize("most_kept", [1 << 19, 300])
-def test_probabilities_after_a_context_sum_to_one(spark, monkeypatch, most_kept):
-    monkeypatch.setattr(quality_rules, "MOST_KEPT", most_kept)
-    model = quality_rules.fit(_docs(spark, [_prose(i, 90) for i in range(20)])).languages["en"]
-    assert all(len(own.keys) <= most_kept + 1 for own in model.grams)
+@pytest.mark.parametrize("most_held", [1 << 19, 300])
+def test_probabilities_after_a_context_sum_to_one(spark, monkeypatch, most_held):
+    monkeypatch.setattr(quality_rules, "MOST_HELD", most_held)
+    model = quality_rules.fit(_docs(spark, [_prose(i, 90) for i in range(20)]))
+    own = model.languages["en"]
+    assert all(len(held.keys) <= most_held + 1 for held in (own.grams if model.counts is None else [own.held]))
     for context in ("sto", "n g", "qqq", "\0\0\0"):
         grams = _packed([context + "\0"]) + np.arange(quality_rules.UNITS, dtype=np.uint64)
-        assert abs(np.exp(model.logs(grams).astype(float)).sum() - 1) < 1e-3, context
+        logs = own.logs(grams).astype(float)
+        if model.counts is not None:
+            wanted = spark.createDataFrame(pd.DataFrame({"language": "en", "gram": grams.view(np.int64)}))
+            logs = model.counts.logs(wanted).toPandas()["log"].to_numpy()
+        assert abs(np.exp(logs).sum() - 1) < 1e-3, context
+
+
+def test_rare_character_sequences_count_however_few_a_task_holds(spark, monkeypatch):
+    """Made-up texts in two languages, one of them with a passage in the other, and a jumble of letters."""
+    jumble = "".join(random.Random(5).choices("abcde ", k=3000))
+    foreign = ["".join(chr(ord(c) + 0x350) if c.isalpha() else c for c in _prose(i, 90)) for i in range(100, 130)]
+    texts = [*(_prose(i, 90) for i in range(30)), *foreign, f"{_prose(31, 60)} {foreign[0]}", jumble, _prose(1, 90), None, ""]
+    docs = _docs(spark, texts).withColumn("lang", F.when(F.col("doc_id").between(30, 59), "el").otherwise("en"))
+    whole = {r["doc_id"]: r for r in quality_rules.judge(docs, quality_rules.fit(docs)).collect()}
+    monkeypatch.setattr(quality_rules, "MOST_HELD", 100)
+    model = quality_rules.fit(docs)
+    rows = quality_rules.judge(docs, model)
+    assert model.counts is not None and rows.columns == [*docs.drop("kept").columns, *quality_rules.MEASURES.names, "base_failed", "log_perplexity", "fitted_perplexity", "kept"]
+    found = {r["doc_id"]: r for r in rows.collect()}
+    assert found.keys() == whole.keys()
+    for i, row in whole.items():
+        assert found[i]["kept"] == row["kept"], i
+        for measure in ("log_perplexity", "fitted_perplexity"):
+            assert found[i][measure] == (row[measure] and pytest.approx(row[measure], abs=1e-3)), (i, measure)
+    assert any(row["fitted_perplexity"] != row["log_perplexity"] for row in whole.values()), "no text was compared with other languages"
 
 
 def test_edited_items_are_found_and_other_documents_are_not(spark):
