@@ -1,9 +1,8 @@
 """Benchmark decontamination: documents that contain a test item, also an edited or paraphrased copy of one.
 
-Rare word triples of the items are the seeds. A document that has one is compared with the item around
+The word triples of the items are the seeds. A document that has one is compared with the item around
 that place: a Smith-Waterman alignment of their words gives the share of the item that the document repeats,
-less its edits. How rare a triple is comes from all documents. A stretch of an item without any rare triple that
-documents have is looked for by all its triples, so an item made of common phrases has seeds too.
+less its edits. Every triple counts, however many documents have it, so widespread copies are found like single ones.
 """
 
 from __future__ import annotations
@@ -21,10 +20,6 @@ from tripmart.llm.components import checkpointed
 from tripmart.operators.relational import bounded_broadcast
 
 SEED_WORDS = 3
-#: Seeds in at most this share of the documents, or in this number of them, are rare. Of STRETCH neighbouring seeds of an item all
-#: rare ones are looked for, or all if none is.
-RARE_SHARE, RARE_DOCUMENTS = 0.001, 20
-STRETCH = 6
 #: Least share of an item's words, less edits, that an alignment must reach.
 LEAST_SCORE = 0.5
 #: Bytes of item texts that are compared with all documents at a time.
@@ -90,37 +85,6 @@ def _matches(found: arrays.Tokens, seeds: np.ndarray) -> tuple[np.ndarray, np.nd
     return first[hit], low[hit], np.searchsorted(seeds, hashes[hit], "right")
 
 
-def _frequencies(docs: DataFrame, items: _Items) -> tuple[np.ndarray, int]:
-    """In how many documents each seed occurs, and the number of all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        totals = np.zeros(len(seeds) + 1, np.int64)
-        for batch in batches:
-            for texts in arrays.slices(batch.column(0)):
-                found = _words(texts)
-                first, low, _ = _matches(found, seeds)
-                pairs = np.unique(found.docs[first] * len(seeds) + low)
-                totals += np.bincount(pairs % len(seeds), minlength=len(totals))
-                totals[-1] += len(texts)
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["seed", "n"])
-
-    counts = np.zeros(len(items.seeds) + 1, np.int64)
-    for row in _small(docs.select("text")).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        counts[row["seed"]] = row["n"]
-    return counts[np.searchsorted(items.seeds, items.seeds)], int(counts[-1])
-
-
-def _rare(items: _Items, frequency: np.ndarray, documents: int) -> _Items:
-    """The items with the rare seeds of every stretch, or all of a stretch that has none. A seed in no document finds nothing."""
-    rare = (frequency > 0) & (frequency <= max(RARE_DOCUMENTS, RARE_SHARE * documents))
-    _, group = np.unique(items.owners * (1 << 32) + items.places // STRETCH, return_inverse=True)
-    kept = np.flatnonzero(rare | ((np.bincount(group, rare)[group] == 0) & (frequency > 0)))
-    return _Items(items.ids, items.words, items.seeds[kept], items.owners[kept], items.places[kept])
-
-
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     """Smith-Waterman score (match 1, mismatch and gap -1/2) as a share of the item's words, and where in `words` the alignment ends."""
     steps = np.arange(len(words) + 1) / 2
@@ -186,7 +150,7 @@ def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: st
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         prepared = _prepare([r["item"] for r in rows], [r["text"] for r in rows])
         if len(prepared.seeds):
-            results.append(_pairs(source, _rare(prepared, *_frequencies(source, prepared)), least, schema))
+            results.append(_pairs(source, prepared, least, schema))
     found = results[0] if results else docs.sparkSession.createDataFrame([], schema)
     for more in results[1:]:
         found = found.unionByName(more)
