@@ -75,3 +75,14 @@ def payment_types(spark):
 def payments(spark):
     return spark.createDataFrame([(0, "flex_fare"), (1, "credit_card"), (2, "cash"), (3, "no_charge"),
                                   (4, "dispute"), (5, "unknown"), (6, "voided_trip")], PAYMENTS_SCHEMA)
+
+
+def counted_rows(spark, rows, schema):
+    """The rows as a DataFrame that can't be derived without being counted, and the counter."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 4).map(count), schema), read

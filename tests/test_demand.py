@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
+from tests.rows import counted_rows
 from tripmart import jobs
 from tripmart.functions import columns as C
 from tripmart.plans import analysis as AN
@@ -37,6 +38,13 @@ def test_next_pickups_match_a_search_over_all_trips(spark):
     assert got == want
 
 
+def test_next_pickups_derive_the_trips_at_most_twice(spark):
+    trips = [(f"t{i}", i % 3, i % 4, BASE + dt.timedelta(minutes=i), BASE + dt.timedelta(minutes=i + 7)) for i in range(100)]
+    fact, read = counted_rows(spark, trips, "trip_id string, pickup_location_id int, dropoff_location_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    assert len(DE.next_pickups(fact.withColumn("service_type", F.lit("Green"))).collect()) == len(trips)
+    assert read.value <= 2 * len(trips)
+
+
 def test_spells_match_a_plain_loop(spark):
     draw = random.Random(6)
     hours = 24 * 40

@@ -17,18 +17,17 @@ from tripmart.operators import relational as R
 def next_pickups(fact: DataFrame) -> DataFrame:
     """Each trip with the next trip of its service to start in the zone where it ended.
 
-    Starts and ends of trips are sorted together by service, zone and day,
-    so a busy zone spreads over many tasks; from a day's last events the
+    Each trip is read once and gives a start and an end. These are sorted
+    together by service, zone and day, so a busy zone spreads over many tasks; from a day's last events the
     search goes on with the first starts of the next day that has any, which
     a small table of days holds. Every start knows the start after it, which
     is the answer where a trip would otherwise find itself.
     """
-    start = F.struct(F.col("pickup_datetime").alias("at"), F.col("trip_id").alias("id"))
-    starts = fact.where("pickup_datetime IS NOT NULL AND pickup_location_id IS NOT NULL").select(
-        "service_type", F.col("pickup_location_id").alias("zone"), F.col("pickup_datetime").alias("time"), F.lit(1).alias("kind"), "trip_id", start.alias("start"))
-    ends = fact.where("dropoff_datetime IS NOT NULL AND dropoff_location_id IS NOT NULL").select(
-        "service_type", F.col("dropoff_location_id").alias("zone"), F.col("dropoff_datetime").alias("time"), F.lit(0).alias("kind"), "trip_id")
-    events = starts.unionByName(ends, allowMissingColumns=True).withColumn("day", F.to_date("time"))
+    event = lambda kind, zone, time: F.struct(F.lit(kind).alias("kind"), F.col(zone).alias("zone"), F.col(time).alias("time"))
+    both = F.array(event(1, "pickup_location_id", "pickup_datetime"), event(0, "dropoff_location_id", "dropoff_datetime"))
+    events = fact.select("service_type", "trip_id", F.explode(both).alias("event")).select("service_type", "trip_id", "event.*")
+    events = events.withColumn("day", F.to_date("time")).where("zone IS NOT NULL AND day IS NOT NULL")
+    events = events.withColumn("start", F.when(F.col("kind") == 1, F.struct(F.col("time").alias("at"), F.col("trip_id").alias("id"))))
 
     # Latest events first: what follows in time has been seen already.
     place = ["service_type", "zone", "day"]
@@ -43,7 +42,7 @@ def next_pickups(fact: DataFrame) -> DataFrame:
     first = F.when(F.col("first").isNotNull(), F.struct(F.col("first.start").alias("start"), F.coalesce("first.next", "then").alias("next")))
     days = days.withColumn("later", F.last(first, ignorenulls=True).over(later)).select(*place, "later")
 
-    ended = events.where("kind = 0").join(R.bounded_broadcast(days), place, "left")
+    ended = events.where("kind = 0").join(days, place, "left")
     one = F.coalesce("found.start", "later.start")
     two = F.when(F.col("found").isNotNull(), F.coalesce("found.next", "later.start")).otherwise(F.col("later.next"))
     chosen = F.when(one["id"] == F.col("trip_id"), two).otherwise(one)
