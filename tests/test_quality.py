@@ -29,6 +29,15 @@ def test_unique_counts_distinct_repeated_values_and_ignores_null(spark):
     assert Q.check_unique(df, "k").count() == 2
 
 
+def test_a_suite_shuffles_numbers_instead_of_long_keys(spark, monkeypatch):
+    """The keys are made up for the test; only the repeated ones may be compared as text."""
+    compared, compare = [], Q.check_unique_combination
+    monkeypatch.setattr(Q, "check_unique_combination", lambda df, cols: compared.append(df.count()) or compare(df, cols))
+    keys = spark.range(1000).select(F.when(F.col("id") >= 3, F.sha2(F.col("id").cast("string"), 256)).when(F.col("id") < 2, "twice").alias("k"))
+    result = Q.run_suite({"t": keys}, [Q.Check("t", "unique", ("k",))]).first()
+    assert (result.failures, result.status) == (1, "fail") and compared == [2]
+
+
 def test_relationship_reports_orphans_only(spark):
     child = spark.createDataFrame([(1,), (999,), (None,), (999,)], "z int")
     parent = spark.createDataFrame([(1,), (2,)], "id int")

@@ -113,3 +113,9 @@ def test_replace_table_validation_failure_keeps_old_table(spark, scratch):
         TB.replace_table(spark, spark.range(10), path, validate=refuse)
     assert spark.read.parquet(path).count() == 3
     assert spark.read.parquet(path).agg(F.max("id")).first()[0] == 2
+
+
+def test_hexadecimal_ids_are_stored_in_little_more_than_half_their_length(spark, scratch):
+    ids = spark.range(0, 50_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("trip_id"))
+    TB.replace_table(spark, ids, f"{scratch}/t")
+    assert sum(os.path.getsize(f) for f in files_of(f"{scratch}/t")) < 50_000 * 32 * 0.65
